@@ -4,7 +4,7 @@ A double is written as the shortest decimal that reads back as the same
 double, always with a fractional part (``250.0``, ``46.82``) and never in
 exponent notation.  Spark's own cast gives that form between 1e-3 and 1e7
 and switches to ``1.0E7`` style outside it; :func:`double_text` rewrites the
-exponent form into plain digits with string expressions, staying native.
+exponent form into plain digits with native expressions.
 """
 
 from __future__ import annotations
@@ -19,26 +19,17 @@ def _col(c) -> Column:
 
 
 def double_text(c) -> Column:
-    """Plain shortest decimal text of a double column (null stays null)."""
+    """Plain shortest decimal text of a double column (null stays null).
+
+    The exponent form is rewritten through an exact decimal of the same
+    digits, with trailing zeros dropped and ``.0`` kept for whole numbers.
+    Magnitudes beyond the decimal's range keep the exponent form.
+    """
     s = _col(c).cast("string")
-    mantissa = F.regexp_replace(F.substring_index(s, "E", 1), "^-", "")
-    exp = F.substring_index(s, "E", -1).cast("int")
-    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    # Significant digits of the mantissa without the point or trailing zeros.
-    digits = F.regexp_replace(
-        F.concat(F.substring_index(mantissa, ".", 1), F.substring_index(mantissa, ".", -1)),
-        "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    n = exp + 1  # digits before the point once the exponent is applied
-    moved_right = F.when(
-        F.length(digits) <= n, F.concat(F.rpad(digits, n, "0"), F.lit(".0"))
-    ).otherwise(
-        F.concat(F.substring(digits, F.lit(1), n), F.lit("."),
-                 F.substring(digits, n + 1, F.length(digits)))
-    )
-    moved_left = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    plain = F.concat(sign, F.when(exp >= 0, moved_right).otherwise(moved_left))
-    return F.when(s.contains("E") & ~s.contains("Infinity"), plain).otherwise(s)
+    exact = s.try_cast(T.DecimalType(38, 20)).cast("string")
+    stripped = F.regexp_replace(exact, "0+$", "")
+    plain = F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
+    return F.when(s.contains("E") & plain.isNotNull(), plain).otherwise(s)
 
 
 def number_text(c, data_type: T.DataType) -> Column:

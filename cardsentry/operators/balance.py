@@ -14,7 +14,7 @@ vectors are the centres.
 Scale.  Identical vectors are first collapsed into weighted rows, so repeated
 rows cost nothing and cannot pile up in one task.  Then:
 
-* while ``k x width x 8`` bytes of dense centres fit ``budget_bytes``, Spark
+* while ``k x width x 8`` bytes of dense centres fit ``global_budget``, Spark
   ML's ``KMeans`` clusters all distinct vectors globally (centres live on the
   driver, which is why the budget exists);
 * beyond it the vectors are hashed into shards of bounded size, each shard
@@ -43,7 +43,11 @@ from cardsentry.operators.joins import join_dimension
 from cardsentry.operators.ranking import dense_index
 from cardsentry.session import reliable_checkpoint
 
-CENTRE_BUDGET_BYTES = 64 * 1024 * 1024
+# Dense centres up to this size are clustered globally by Spark ML on the
+# driver; beyond it the sharded path runs.  Shards are sized so that one
+# shard's local centres fit SHARD_BUDGET_BYTES.
+GLOBAL_BUDGET_BYTES = 8 * 1024 * 1024
+SHARD_BUDGET_BYTES = 64 * 1024 * 1024
 MAX_ITER = 30
 DEFAULT_SEED = 1
 _CENTRE_SCHEMA = "centre_id int, n_rows bigint, indices array<int>, values array<double>"
@@ -194,7 +198,8 @@ def _sharded_assignment(distinct: DataFrame, k: int, n_distinct: int, nnz: int,
 
 def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int | None = None,
                    label: str = "is_fraud", seed: int = DEFAULT_SEED, max_iter: int = MAX_ITER,
-                   budget_bytes: int = CENTRE_BUDGET_BYTES, method: str = "auto",
+                   global_budget: int = GLOBAL_BUDGET_BYTES,
+                   shard_budget: int = SHARD_BUDGET_BYTES, method: str = "auto",
                    shard_rows: int | None = None) -> DataFrame:
     """Centres of the majority class: ``centre_id, n_rows, indices, values``.
 
@@ -217,7 +222,7 @@ def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int |
         assigned = distinct.withColumn("cluster", F.lit(0))
     else:
         use_global = (method == "global" or
-                      (method == "auto" and k * width * 8 <= budget_bytes))
+                      (method == "auto" and k * width * 8 <= global_budget))
         if use_global:
             model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features",
                            weightCol="weight", predictionCol="cluster").fit(
@@ -226,7 +231,7 @@ def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int |
             assigned = assigned.withColumn("weight", F.col("weight").cast("long"))
         else:
             assigned = _sharded_assignment(distinct, k, n_distinct, int(nnz or 0) + n_numeric,
-                                           seed, max_iter, budget_bytes, shard_rows)
+                                           seed, max_iter, shard_budget, shard_rows)
     return _group_means(assigned.select("positions", "numbers", "weight", "cluster"), numeric_start)
 
 
