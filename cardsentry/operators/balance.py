@@ -103,7 +103,7 @@ def _group_means(assigned: DataFrame, numeric_start: int) -> DataFrame:
         "cluster", F.col("n_rows").cast("long").alias("n_rows"),
         F.coalesce(F.col("e.pos"), F.array().cast("array<int>")).alias("indices"),
         F.coalesce(F.col("e.v"), F.array().cast("array<double>")).alias("values"))
-    ranked = dense_index(centres, [], [F.col("cluster")], "centre_id")
+    ranked = dense_index(centres, [], [F.col("cluster")], "centre_id", max_groups=1)
     return ranked.select(F.col("centre_id").cast("int"), "n_rows", "indices", "values")
 
 
@@ -175,20 +175,21 @@ def _lloyd(seed: int, max_iter: int):
     return run
 
 
-def _sharded_assignment(distinct: DataFrame, k: int, n_distinct: int, nnz: int,
+def _sharded_assignment(distinct: DataFrame, k: int, n_distinct: int, total: int, nnz: int,
                         seed: int, max_iter: int, budget_bytes: int,
                         shard_rows: int | None) -> DataFrame:
     rows = shard_rows or _shard_rows(k, n_distinct, nnz, budget_bytes)
     n_shards = max(1, min(k, math.ceil(n_distinct / rows)))
     sharded = distinct.withColumn(
         "shard", F.pmod(F.xxhash64(F.lit(seed), "positions", "numbers"), F.lit(n_shards)).cast("int"))
-    total = sharded.agg(F.sum("weight")).first()[0]
     # One centre per shard, the remaining k - shards in proportion to weight.
     stats = sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n_vec"),
                                          F.sum("weight").alias("w"))
     share = F.lit(1) + F.floor(F.lit(k - n_shards) * F.col("w") / F.lit(total))
     alloc = stats.select("shard", F.least(share, F.col("n_vec")).cast("int").alias("k_s"))
-    work = join_dimension(sharded.select("shard", "positions", "numbers", "weight"), alloc, "shard")
+    # At most one row per shard, and shards <= k: broadcast by that bound.
+    work = join_dimension(sharded.select("shard", "positions", "numbers", "weight"), alloc, "shard",
+                          broadcast=n_shards * 16 <= 64 * 1024 * 1024)
     out = work.groupBy("shard").applyInPandas(
         _lloyd(seed, max_iter),
         "shard int, positions array<int>, numbers array<double>, weight long, local int")
@@ -213,7 +214,8 @@ def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int |
         raise ValueError("no fraud rows: the classes cannot be balanced (k = 0)")
     numeric_start = width - n_numeric
     distinct = reliable_checkpoint(_collapse(encoded.where(F.col(label) != 1)))
-    n_distinct, nnz = distinct.agg(F.count(F.lit(1)), F.max(F.size("positions"))).first()
+    n_distinct, nnz, total = distinct.agg(
+        F.count(F.lit(1)), F.max(F.size("positions")), F.sum("weight")).first()
     if not n_distinct:
         return distinct.sparkSession.createDataFrame([], _CENTRE_SCHEMA)
     if n_distinct <= k:
@@ -230,9 +232,11 @@ def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int |
             assigned = model.transform(distinct.withColumn("weight", F.col("weight").cast("double")))
             assigned = assigned.withColumn("weight", F.col("weight").cast("long"))
         else:
-            assigned = _sharded_assignment(distinct, k, n_distinct, int(nnz or 0) + n_numeric,
+            assigned = _sharded_assignment(distinct, k, n_distinct, int(total), int(nnz or 0) + n_numeric,
                                            seed, max_iter, shard_budget, shard_rows)
-    return _group_means(assigned.select("positions", "numbers", "weight", "cluster"), numeric_start)
+    # The assignment feeds three aggregates; materialise it once.
+    assigned = reliable_checkpoint(assigned.select("positions", "numbers", "weight", "cluster"))
+    return _group_means(assigned, numeric_start)
 
 
 def balanced_set(encoded: DataFrame, centres: DataFrame, width: int,

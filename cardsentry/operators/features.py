@@ -52,7 +52,8 @@ def fit_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
         F.struct(F.lit(c).alias("column"), value_text(df, c).alias("value"))
         for c in columns])).alias("p")).select("p.*").where(F.col("value").isNotNull())
     counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
-    ranked = dense_index(counts, ["column"], [F.desc("count"), F.asc("value")])
+    ranked = dense_index(counts, ["column"], [F.desc("count"), F.asc("value")],
+                         max_groups=len(columns))
     return ranked.select("column", "value", "count", F.col("index").cast("int").alias("index"))
 
 
@@ -143,7 +144,7 @@ class FeatureModel:
         meta = json.dumps({"categorical": self.categorical, "numeric": self.numeric,
                            "sizes": self.sizes})
         spark.createDataFrame([(meta,)], "meta string").write.mode(mode).text(f"{path}/meta")
-        self.dictionary.write.mode(mode).parquet(f"{path}/dictionary")
+        self.dictionary.write.mode(mode).partitionBy("column").parquet(f"{path}/dictionary")
         writer = self.encoder.write()
         if overwrite:
             writer = writer.overwrite()
@@ -154,7 +155,8 @@ class FeatureModel:
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         return cls(categorical=meta["categorical"], numeric=meta["numeric"],
                    sizes={k: int(v) for k, v in meta["sizes"].items()},
-                   dictionary=spark.read.parquet(f"{path}/dictionary"),
+                   dictionary=spark.read.parquet(f"{path}/dictionary").select(
+                       "column", "value", "count", "index"),
                    encoder=PipelineModel.load(f"{path}/encoder"), plan=plan)
 
 

@@ -30,11 +30,16 @@ FOREST_SETTINGS = {
 }
 FOREST_SEED = 207336481
 
+# Execution settings that do not change what the forest means: memory for
+# split statistics per pass (more nodes split per pass over the data).
+EXECUTION_SETTINGS = {"maxMemoryInMB": 1024}
+
 
 def train_forest(balanced: DataFrame, features: str = "features", label: str = "label",
                  seed: int = FOREST_SEED, **overrides) -> RandomForestClassificationModel:
     """Fit the two-class forest on ``(features, label)`` rows."""
     settings = dict(FOREST_SETTINGS)
+    settings.update(EXECUTION_SETTINGS)
     settings.update(overrides)
     forest = RandomForestClassifier(featuresCol=features, labelCol=label, seed=seed, **settings)
     return forest.fit(balanced)

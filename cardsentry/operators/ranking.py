@@ -30,8 +30,14 @@ _ROW_MASK = (1 << 33) - 1
 
 
 def dense_index(df: DataFrame, group_cols: list[str], order: list[Column],
-                index_col: str = "index", num_partitions: int | None = None) -> DataFrame:
-    """Add ``index_col``: 0, 1, ... within each group, following ``order``."""
+                index_col: str = "index", num_partitions: int | None = None,
+                max_groups: int | None = None) -> DataFrame:
+    """Add ``index_col``: 0, 1, ... within each group, following ``order``.
+
+    When the number of groups is known (``max_groups``), the per-partition
+    table has at most ``partitions + max_groups`` rows and is broadcast by
+    that bound; otherwise its size is measured.
+    """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + list(order)
@@ -44,7 +50,10 @@ def dense_index(df: DataFrame, group_cols: list[str], order: list[Column],
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1)
     runs = runs.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    joined = join_dimension(tagged, runs.drop("__n"), [_PID] + list(group_cols))
+    bounded = None
+    if max_groups is not None:
+        bounded = (n + max_groups) * 64 <= 64 * 1024 * 1024
+    joined = join_dimension(tagged, runs.drop("__n"), [_PID] + list(group_cols), broadcast=bounded)
     return joined.select(
         *df.columns,
         (F.col("__offset") + F.col(_POS) - F.col("__first")).cast("long").alias(index_col))

@@ -90,7 +90,11 @@ def train(training: DataFrame, numeric_features: bool = False, seed: int = DEFAU
     n_train, n_fraud = encoded.agg(F.count(F.lit(1)), F.count_if(F.col("is_fraud") == 1)).first()
     centres = reliable_checkpoint(kmeans_centres(
         encoded, model.width, len(model.numeric), k=n_fraud, seed=seed, method=centre_method))
-    balanced = reliable_checkpoint(balanced_set(encoded, centres, model.width))
+    # The balanced set is small (2k rows) but wide; spread it evenly so every
+    # core bins and aggregates its share of the split statistics.
+    parallelism = training.sparkSession.sparkContext.defaultParallelism
+    balanced = reliable_checkpoint(
+        balanced_set(encoded, centres, model.width).repartition(parallelism))
     forest = train_forest(balanced)
     return Trained(model, encoded, centres, balanced, forest, int(n_train), int(n_fraud))
 

@@ -75,6 +75,10 @@ def run_dir(spark: SparkSession, label: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A lost executor's share is read back from the shared folder rather than
+    recomputed from the start of the plan.
+    """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
