@@ -108,3 +108,17 @@ def test_encode_then_decode_round_trip(spark):
     decoded = decode_messages(_records(spark, [value])).first()
     assert decoded["merchant"] == row[8] and decoded["amt"] == 250.0
     assert decoded["trans_time"] == dt.datetime(2024, 1, 5, 12, 14, 25)
+
+
+def test_alert_json_leaves_out_nulls(spark):
+    from cardsentry.functions.messages import encode_alerts
+    rows = [("4001", "t1", dt.datetime(2024, 7, 1, 0, 10, 45), "travel", None, 12.5, 3.0, None, 1.0, None, 2.0)]
+    df = spark.createDataFrame(rows, "cc_num string, trans_num string, trans_time timestamp, category string, "
+                               "merchant string, amt double, distance double, age int, is_fraud double, "
+                               "lat double, lon double")
+    df = df.withColumn("merch_location", F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")))
+    import json
+    value = json.loads(encode_alerts(df).first()[0])
+    assert value == {"cc_num": "4001", "trans_num": "t1", "trans_time": "2024-07-01T00:10:45.000Z",
+                     "category": "travel", "amt": 12.5, "distance": 3.0, "is_fraud": 1.0,
+                     "merch_location": {"lon": 2.0}}
