@@ -91,17 +91,35 @@ class FeatureModel:
             start += self.sizes[c]
         return out
 
+    def with_key_index(self, table: DataFrame, column: str) -> DataFrame:
+        """Add the dictionary index of text ``column`` to a table keyed by it.
+
+        A table that the facts join on ``column`` anyway (the cardholder
+        profile for ``cc_num``) can carry the index, so that :meth:`index`
+        needs no second join on the same key.
+        """
+        idx = f"__i_{column}"
+        dim = (self.dictionary.where(F.col("column") == column)
+               .select(F.col("value").alias(column), F.col("index").alias(idx)))
+        small = self.sizes[column] * _DICT_ROW_BYTES <= self.plan.max_broadcast_bytes
+        return join_dimension(table, dim, column, how="left", plan=self.plan, broadcast=small)
+
     def index(self, df: DataFrame) -> DataFrame:
-        """Add ``<c>_indexed`` (double) for every categorical column."""
+        """Add ``<c>_indexed`` (double) for every categorical column.
+
+        A column whose index is already present as ``__i_<c>`` (from
+        :meth:`with_key_index`) is not joined again.
+        """
         out = df
         for c in self.categorical:
             n = self.sizes[c]
             key, idx = f"__v_{c}", f"__i_{c}"
-            dim = (self.dictionary.where(F.col("column") == c)
-                   .select(F.col("value").alias(key), F.col("index").alias(idx)))
-            out = out.withColumn(key, value_text(out, c))
-            small = n * _DICT_ROW_BYTES <= self.plan.max_broadcast_bytes
-            out = join_dimension(out, dim, key, how="left", plan=self.plan, broadcast=small)
+            if idx not in out.columns:
+                dim = (self.dictionary.where(F.col("column") == c)
+                       .select(F.col("value").alias(key), F.col("index").alias(idx)))
+                out = out.withColumn(key, value_text(out, c))
+                small = n * _DICT_ROW_BYTES <= self.plan.max_broadcast_bytes
+                out = join_dimension(out, dim, key, how="left", plan=self.plan, broadcast=small)
             meta = {"ml_attr": {"type": "nominal", "num_vals": n + 1, "name": indexed_name(c)}}
             out = (out.withColumn(indexed_name(c),
                                   F.coalesce(F.col(idx), F.lit(n)).cast("double")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.messages import decode_messages, is_json_object, parse_message, payload_text
-from cardsentry.operators.enrich import add_cardholder
+from cardsentry.operators.enrich import add_cardholder, cardholder_profile
 from cardsentry.operators.features import FeatureModel
 from cardsentry.operators.forest import score
 from cardsentry.operators.joins import DEFAULT_PLAN, JoinPlan, join_dimension
+from cardsentry.session import reliable_checkpoint
 
 ENRICHED_STREAM_COLUMNS = [
     "partition", "offset", "cc_num", "trans_num", "trans_time", "category", "merchant",
@@ -30,12 +31,29 @@ def decoded(records: DataFrame) -> DataFrame:
 
 
 def enriched(decoded_rows: DataFrame, cardholders: DataFrame, as_of=None,
-             plan: JoinPlan = DEFAULT_PLAN) -> DataFrame:
+             plan: JoinPlan = DEFAULT_PLAN, profile: DataFrame | None = None) -> DataFrame:
     """Decoded rows joined to their cardholder, with ``distance`` and ``age``.
 
-    A null or unknown card vanishes; a card listed twice gives two rows.
+    A null or unknown card vanishes; a card listed twice gives two rows.  A
+    prepared ``profile`` (:func:`scoring_profile`) also brings its per-card
+    columns along.
     """
-    return add_cardholder(decoded_rows, cardholders, as_of, plan).select(*ENRICHED_STREAM_COLUMNS)
+    rows = add_cardholder(decoded_rows, cardholders, as_of, plan, profile=profile)
+    extra = [c for c in rows.columns if c not in ENRICHED_STREAM_COLUMNS]
+    return rows.select(*ENRICHED_STREAM_COLUMNS, *extra)
+
+
+def scoring_profile(cardholders: DataFrame, model: FeatureModel, as_of=None) -> DataFrame:
+    """The cardholder side of scoring, prepared once when a detector starts.
+
+    Home coordinates and age per card, plus the card's dictionary index, so
+    that each micro-batch joins on ``cc_num`` once instead of twice.  It is
+    materialised in the shared folder: the list is read once, at start.
+    """
+    profile = cardholder_profile(cardholders, as_of)
+    if "cc_num" in model.categorical:
+        profile = model.with_key_index(profile, "cc_num")
+    return reliable_checkpoint(profile)
 
 
 def unscored(records: DataFrame, cardholders: DataFrame, plan: JoinPlan = DEFAULT_PLAN) -> DataFrame:
@@ -63,5 +81,5 @@ def scored(enriched_rows: DataFrame, model: FeatureModel,
     A null or unseen value only leaves its one-hot block empty.
     """
     encoded = model.transform(enriched_rows)
-    keep = enriched_rows.columns + ["features"]
+    keep = [c for c in enriched_rows.columns if not c.startswith("__")] + ["features"]
     return score(forest, encoded.select(*keep)).drop("features")
