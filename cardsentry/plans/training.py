@@ -82,10 +82,17 @@ def fit_features(training: DataFrame, numeric_features: bool = False) -> Feature
 
 
 def train(training: DataFrame, numeric_features: bool = False, seed: int = DEFAULT_SEED,
-          centre_method: str = "auto") -> Trained:
-    """Fit features, balance and forest on ``training`` (checkpointed first)."""
-    training = reliable_checkpoint(training)
-    model = fit_features(training, numeric_features)
+          centre_method: str = "auto", model: FeatureModel | None = None,
+          materialized: bool = False) -> Trained:
+    """Fit features, balance and forest on ``training``.
+
+    The rows are checkpointed first unless ``materialized`` says they already
+    are; a feature model fitted on the same rows may be passed in.
+    """
+    if not materialized:
+        training = reliable_checkpoint(training)
+    if model is None:
+        model = fit_features(training, numeric_features)
     encoded = reliable_checkpoint(model.transform(training))
     n_train, n_fraud = encoded.agg(F.count(F.lit(1)), F.count_if(F.col("is_fraud") == 1)).first()
     centres = reliable_checkpoint(kmeans_centres(
@@ -163,9 +170,16 @@ def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
                  lambda: reliable_checkpoint(enriched_labelled_rows(spark, tables_dir)))
 
 
+def _features(spark: SparkSession, tables_dir: str, numeric_features: bool = False) -> FeatureModel:
+    return _memo(spark, tables_dir, f"features-{numeric_features}",
+                 lambda: fit_features(_training(spark, tables_dir), numeric_features))
+
+
 def _trained(spark: SparkSession, tables_dir: str, numeric_features: bool = False) -> Trained:
     return _memo(spark, tables_dir, f"trained-{numeric_features}",
-                 lambda: train(_training(spark, tables_dir), numeric_features))
+                 lambda: train(_training(spark, tables_dir), numeric_features,
+                               model=_features(spark, tables_dir, numeric_features),
+                               materialized=True))
 
 
 def trained_model_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -181,9 +195,7 @@ def trained_model_dir(spark: SparkSession, tables_dir: str) -> str:
 
 def index_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency-ordered dictionary of each of the six model columns."""
-    model = _memo(spark, tables_dir, "features-False",
-                  lambda: fit_features(_training(spark, tables_dir)))
-    return model.dictionary.select("column", "value", "count", "index")
+    return _features(spark, tables_dir).dictionary.select("column", "value", "count", "index")
 
 
 def _message_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,16 +207,14 @@ def _message_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted dictionaries applied to new messages; unseen and null get the last index."""
-    model = _memo(spark, tables_dir, "features-False",
-                  lambda: fit_features(_training(spark, tables_dir)))
+    model = _features(spark, tables_dir)
     indexed = model.index(_message_rows(spark, tables_dir))
     return indexed.select("partition", "offset", *[f"{c}_indexed" for c in model.categorical])
 
 
 def feature_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the feature model, load it back, and encode the messages with the loaded copy."""
-    model = _memo(spark, tables_dir, "features-False",
-                  lambda: fit_features(_training(spark, tables_dir)))
+    model = _features(spark, tables_dir)
     path = run_dir(spark, "feature-model")
     model.save(path)
     loaded = FeatureModel.load(spark, path)
@@ -223,8 +233,7 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_vectors_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three one-hot blocks and three imputed numbers per training row."""
-    model = _memo(spark, tables_dir, "features-True",
-                  lambda: fit_features(_training(spark, tables_dir), True))
+    model = _features(spark, tables_dir, True)
     encoded = model.transform(_training(spark, tables_dir))
     return encoded.select(
         "trans_num", F.col("is_fraud").alias("label"),
