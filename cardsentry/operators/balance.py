@@ -20,9 +20,12 @@ rows cost nothing and cannot pile up in one task.  Then:
 * beyond it the vectors are hashed into shards of bounded size, each shard
   gets a share of ``k`` in proportion to its rows (one at least, ``k`` in
   total at most), and each shard runs weighted Lloyd iterations in a pandas
-  function over a compact local re-indexing of its one-hot positions.  No
-  centre reaches the driver.  This approximates global k-means by k-means
-  within shards; every law above still holds.
+  function over a compact local re-indexing of its one-hot positions.  When
+  there are more shards than ``k``, each shard is first summarised by local
+  centres and those are clustered again, level by level, until at most
+  ``k`` remain.  No centre reaches the driver and no task holds more than
+  one bounded shard.  This approximates global k-means by k-means within
+  shards; every law above still holds.
 
 Either way the published centres are recomputed in Spark as exact group
 means of the final assignment.
@@ -107,18 +110,32 @@ def _group_means(assigned: DataFrame, numeric_start: int) -> DataFrame:
     return ranked.select(F.col("centre_id").cast("int"), "n_rows", "indices", "values")
 
 
+MAX_SHARD_ROWS = 200_000
+
+
 def _shard_rows(k: int, n_rows: int, nnz: int, budget_bytes: int) -> int:
-    """Rows per shard so that a shard's local centres fit ``budget_bytes``.
+    """Rows per shard so that one shard's work fits ``budget_bytes``.
 
     A shard of ``r`` distinct rows gets about ``k r / n`` centres over at most
-    ``nnz r`` local positions: ``8 nnz (k / n) r^2`` bytes.
+    ``nnz r`` local positions: ``8 nnz (k / n) r^2`` bytes of centres.  Its own
+    rows take ``16 nnz r`` bytes, and no shard exceeds ``MAX_SHARD_ROWS``.
     """
+    nnz = max(nnz, 1)
     ratio = max(k / max(n_rows, 1), 1e-12)
-    return max(1000, int(math.sqrt(budget_bytes / (8.0 * max(nnz, 1) * ratio))))
+    by_centres = math.sqrt(budget_bytes / (8.0 * nnz * ratio))
+    by_rows = budget_bytes / (16.0 * nnz)
+    return max(2, int(min(by_centres, by_rows, MAX_SHARD_ROWS)))
 
 
-def _lloyd(seed: int, max_iter: int):
-    """Weighted Lloyd iterations over one shard (a pandas function)."""
+def _lloyd(seed: int, max_iter: int, keep: list[str]):
+    """Weighted Lloyd iterations over one shard of sparse points (a pandas function).
+
+    A point is ``positions`` with ``values`` (1.0 each when there is no
+    ``values`` column), then ``numbers`` in the trailing slots, and a
+    ``weight``.  Positions are re-indexed to the shard's own, so the centres
+    are ``k_s x (distinct positions in the shard)``.  Returns the ``keep``
+    columns with the shard and the point's local cluster.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         n = len(pdf)
@@ -129,19 +146,26 @@ def _lloyd(seed: int, max_iter: int):
         n_num = len(pdf["numbers"].iloc[0])
         x_num = np.array([np.asarray(v, dtype=float) for v in pdf["numbers"]]).reshape(n, n_num)
         width_nnz = max(int(lengths.max()), 1)
+        total = int(lengths.sum())
         flat = (np.concatenate([np.asarray(p, dtype=np.int64) for p in pdf["positions"]])
-                if lengths.sum() else np.empty(0, dtype=np.int64))
+                if total else np.empty(0, dtype=np.int64))
+        if "values" in pdf.columns and total:
+            flat_values = np.concatenate([np.asarray(v, dtype=float) for v in pdf["values"]])
+        else:
+            flat_values = np.ones(total)
         uniq, inv = np.unique(flat, return_inverse=True)
         dummy = len(uniq)
         cols = np.full((n, width_nnz), dummy, dtype=np.int64)
+        vals = np.zeros((n, width_nnz))
         row_of = np.repeat(np.arange(n), lengths)
-        slot_of = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        slot_of = np.arange(total) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         cols[row_of, slot_of] = inv
+        vals[row_of, slot_of] = flat_values
 
         rng = np.random.default_rng([seed, shard])
         init = rng.choice(n, size=k, replace=False)
         centres = np.zeros((k, dummy + 1))
-        centres[np.repeat(np.arange(k), width_nnz), cols[init].ravel()] = 1.0
+        centres[np.repeat(np.arange(k), width_nnz), cols[init].ravel()] = vals[init].ravel()
         centres[:, dummy] = 0.0
         z = x_num[init].copy()
         chunk = max(1, 4_000_000 // max(k * width_nnz, 1))
@@ -151,7 +175,7 @@ def _lloyd(seed: int, max_iter: int):
             new = np.empty(n, dtype=np.int64)
             for start in range(0, n, chunk):
                 part = slice(start, start + chunk)
-                dot = centres[:, cols[part]].sum(axis=2).T
+                dot = (centres[:, cols[part]] * vals[part][None, :, :]).sum(axis=2).T
                 if n_num:
                     dot = dot + x_num[part] @ z.T
                 new[part] = np.argmin(norms[None, :] - 2.0 * dot, axis=1)
@@ -161,40 +185,106 @@ def _lloyd(seed: int, max_iter: int):
             cw = np.bincount(assign, weights=w, minlength=k)
             live = cw > 0
             sums = np.zeros_like(centres)
-            np.add.at(sums, (np.repeat(assign, width_nnz), cols.ravel()), np.repeat(w, width_nnz))
+            np.add.at(sums, (np.repeat(assign, width_nnz), cols.ravel()), (vals * w[:, None]).ravel())
             sums[:, dummy] = 0.0
             centres[live] = sums[live] / cw[live, None]
             if n_num:
                 zs = np.zeros_like(z)
                 np.add.at(zs, assign, x_num * w[:, None])
                 z[live] = zs[live] / cw[live, None]
-        return pd.DataFrame({"shard": pdf["shard"], "positions": pdf["positions"],
-                             "numbers": pdf["numbers"], "weight": pdf["weight"],
-                             "local": assign.astype(np.int32)})
+        out = pdf[["shard"] + keep].copy()
+        out["local"] = assign.astype(np.int32)
+        return out
 
     return run
 
 
-def _sharded_assignment(distinct: DataFrame, k: int, n_distinct: int, total: int, nnz: int,
-                        seed: int, max_iter: int, budget_bytes: int,
-                        shard_rows: int | None) -> DataFrame:
-    rows = shard_rows or _shard_rows(k, n_distinct, nnz, budget_bytes)
-    n_shards = max(1, min(k, math.ceil(n_distinct / rows)))
-    sharded = distinct.withColumn(
-        "shard", F.pmod(F.xxhash64(F.lit(seed), "positions", "numbers"), F.lit(n_shards)).cast("int"))
-    # One centre per shard, the remaining k - shards in proportion to weight.
+_POINT_TYPES = {
+    "key": "long",
+    "positions": "array<int>",
+    "values": "array<double>",
+    "numbers": "array<double>",
+    "weight": "double",
+}
+
+
+def _point_columns(points: DataFrame, keep: list[str]) -> list[str]:
+    """``keep`` followed by the point columns Lloyd reads, each once."""
+    wanted = keep + ["positions", "values", "numbers", "weight"]
+    return [c for c in dict.fromkeys(wanted) if c in points.columns]
+
+
+def _cluster_in_shards(points: DataFrame, n_shards: int, k_s, seed: int, max_iter: int,
+                       keep: list[str], level: int) -> DataFrame:
+    """Hash ``points`` into shards, run Lloyd in each with ``k_s`` centres; add ``cluster``."""
+    columns = _point_columns(points, keep)
+    sharded = points.select(*columns).withColumn("shard", F.pmod(
+        F.xxhash64(F.lit(seed), F.lit(level), "positions", "numbers"), F.lit(n_shards)).cast("int"))
     stats = sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n_vec"),
                                          F.sum("weight").alias("w"))
-    share = F.lit(1) + F.floor(F.lit(k - n_shards) * F.col("w") / F.lit(total))
-    alloc = stats.select("shard", F.least(share, F.col("n_vec")).cast("int").alias("k_s"))
-    # At most one row per shard, and shards <= k: broadcast by that bound.
-    work = join_dimension(sharded.select("shard", "positions", "numbers", "weight"), alloc, "shard",
-                          broadcast=n_shards * 16 <= 64 * 1024 * 1024)
-    out = work.groupBy("shard").applyInPandas(
-        _lloyd(seed, max_iter),
-        "shard int, positions array<int>, numbers array<double>, weight long, local int")
-    return out.select("positions", "numbers", "weight",
-                      (F.col("shard").cast("long") * F.lit(1 << 31) + F.col("local")).alias("cluster"))
+    alloc = stats.select("shard", F.least(k_s, F.col("n_vec")).cast("int").alias("k_s"))
+    # One row per shard; the shard count is known and small: broadcast by that bound.
+    work = join_dimension(sharded, alloc, "shard", broadcast=n_shards * 16 <= 64 * 1024 * 1024)
+    schema = ", ".join(["shard int"] + [f"{c} {_POINT_TYPES[c]}" for c in keep] + ["local int"])
+    out = work.groupBy("shard").applyInPandas(_lloyd(seed, max_iter, keep), schema)
+    return out.select(*keep, (F.col("shard").cast("long") * F.lit(1 << 31)
+                              + F.col("local")).alias("cluster"))
+
+
+def _sparse_means(assigned: DataFrame) -> DataFrame:
+    """Each cluster's weighted mean as sparse points: ``key, positions, values, numbers, weight``."""
+    sizes = assigned.groupBy("cluster").agg(F.sum("weight").alias("n"))
+    entries = (assigned.select("cluster", "weight",
+                               F.explode(F.arrays_zip("positions", "values")).alias("e"))
+               .groupBy("cluster", F.col("e.positions").alias("pos"))
+               .agg(F.sum(F.col("e.values") * F.col("weight")).alias("s")))
+    nums = (assigned.select("cluster", "weight", F.posexplode("numbers").alias("i", "x"))
+            .groupBy("cluster", "i").agg(F.sum(F.col("x") * F.col("weight")).alias("s")))
+    per_pos = (entries.join(sizes, "cluster")
+               .select("cluster", F.struct("pos", (F.col("s") / F.col("n")).alias("v")).alias("e"))
+               .groupBy("cluster").agg(F.array_sort(F.collect_list("e")).alias("e")))
+    per_num = (nums.join(sizes, "cluster")
+               .select("cluster", F.struct("i", (F.col("s") / F.col("n")).alias("v")).alias("x"))
+               .groupBy("cluster").agg(F.array_sort(F.collect_list("x")).alias("x")))
+    return (sizes.join(per_pos, "cluster", "left").join(per_num, "cluster", "left")
+            .select(F.col("cluster").alias("key"),
+                    F.coalesce(F.col("e.pos"), F.array().cast("array<int>")).alias("positions"),
+                    F.coalesce(F.col("e.v"), F.array().cast("array<double>")).alias("values"),
+                    F.coalesce(F.col("x.v"), F.array().cast("array<double>")).alias("numbers"),
+                    F.col("n").cast("double").alias("weight")))
+
+
+def _sharded_assignment(points: DataFrame, k: int, n_points: int, total: float, nnz: int,
+                        seed: int, max_iter: int, budget_bytes: int, shard_rows: int | None,
+                        keep: list[str], level: int = 0) -> DataFrame:
+    """``keep`` columns of every point with its ``cluster``; at most ``k`` clusters.
+
+    Shards are bounded.  When there are no more shards than ``k``, every
+    shard gets one centre and the rest of ``k`` in proportion to its weight.
+    Otherwise each shard is first summarised by a few local centres (as many
+    as its budget allows, at most half its points), those weighted centres
+    are clustered the same way, level by level, and the assignments are
+    composed, so no task ever holds more than one bounded shard.
+    """
+    rows = shard_rows or _shard_rows(k, n_points, nnz, budget_bytes)
+    n_shards = max(1, math.ceil(n_points / rows))
+    if n_shards <= k:
+        share = F.lit(1) + F.floor(F.lit(k - n_shards) * F.col("w") / F.lit(total))
+        return _cluster_in_shards(points, n_shards, share, seed, max_iter, keep, level)
+    local_k = max(1, min(rows // 2, int(budget_bytes // (8 * max(nnz, 1) * rows))))
+    local = reliable_checkpoint(_cluster_in_shards(
+        points, n_shards, F.lit(local_k), seed, max_iter, _point_columns(points, keep), level))
+    if "values" not in local.columns:
+        local = local.withColumn("values", F.transform("positions", lambda _: F.lit(1.0)))
+    centres = reliable_checkpoint(_sparse_means(local))
+    n_centres, nnz_centres = centres.agg(
+        F.count(F.lit(1)), F.max(F.size("positions") + F.size("numbers"))).first()
+    mapping = _sharded_assignment(centres, k, n_centres, total, int(nnz_centres or 1), seed,
+                                  max_iter, budget_bytes, shard_rows, ["key"], level + 1)
+    mapping = mapping.select(F.col("key").alias("__local"), F.col("cluster").alias("__merged"))
+    composed = join_dimension(local.withColumnRenamed("cluster", "__local"), mapping, "__local",
+                              broadcast=n_centres * 24 <= 64 * 1024 * 1024)
+    return composed.select(*keep, F.col("__merged").alias("cluster"))
 
 
 def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int | None = None,
@@ -232,8 +322,11 @@ def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int |
             assigned = model.transform(distinct.withColumn("weight", F.col("weight").cast("double")))
             assigned = assigned.withColumn("weight", F.col("weight").cast("long"))
         else:
-            assigned = _sharded_assignment(distinct, k, n_distinct, int(total), int(nnz or 0) + n_numeric,
-                                           seed, max_iter, shard_budget, shard_rows)
+            points = distinct.withColumn("weight", F.col("weight").cast("double"))
+            assigned = _sharded_assignment(
+                points, k, n_distinct, float(total), int(nnz or 0) + n_numeric, seed, max_iter,
+                shard_budget, shard_rows, ["positions", "numbers", "weight"])
+            assigned = assigned.withColumn("weight", F.col("weight").cast("long"))
     # The assignment feeds three aggregates; materialise it once.
     assigned = reliable_checkpoint(assigned.select("positions", "numbers", "weight", "cluster"))
     return _group_means(assigned, numeric_start)

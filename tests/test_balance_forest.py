@@ -87,3 +87,33 @@ def test_forest_laws_and_round_trip(spark, scratch):
         save_forest(forest, path)
     again = score(load_forest(path), test_part).collect()
     assert [(r.p_fraud, r.prediction) for r in again] == [(r.p_fraud, r.prediction) for r in scored]
+
+
+def test_more_shards_than_centres_stay_bounded(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"t{i}", f"a{rng.integers(12)}", f"b{rng.integers(30)}", 0.0) for i in range(600)]
+    rows += [(f"f{i}", "a0", "b0", 1.0) for i in range(3)]
+    model, enc = _encoded(spark, rows)
+    # Shards of 50 rows for k = 3: local centres are merged over several levels.
+    centres = _dense(kmeans_centres(enc, model.width, method="sharded", shard_rows=50), model.width)
+    mean, n_major = _majority_mean(enc, model.width)
+    assert 1 <= len(centres) <= 3
+    assert sum(c[1] for c in centres) == n_major
+    assert np.allclose(sum(c[1] * c[2] for c in centres) / n_major, mean)
+    for _, _, f in centres:
+        assert f.min() >= 0 and f.max() <= 1
+
+
+def test_numeric_slots_take_group_means(spark):
+    df = spark.createDataFrame(
+        [(f"t{i}", f"a{i % 7}", float(i % 11), 0.0) for i in range(300)]
+        + [(f"f{i}", "a0", 100.0, 1.0) for i in range(4)],
+        "trans_num string, a string, x double, is_fraud double")
+    model = fit_feature_model(df, categorical=["a"], numeric=["x"])
+    enc = model.transform(df)
+    for method, shard_rows in (("sharded", 40), ("global", None)):
+        got = kmeans_centres(enc, model.width, n_numeric=1, method=method, shard_rows=shard_rows)
+        centres = _dense(got, model.width)
+        total = sum(c[1] for c in centres)
+        assert total == 300 and len(centres) <= 4
+        assert abs(sum(c[1] * c[2][-1] for c in centres) / total - np.mean([i % 11 for i in range(300)])) < 1e-9
