@@ -31,10 +31,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   app_name: str = "cardsentry", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the recommended settings.
+
+    ``master`` is left to ``spark-submit`` when not given (``local[*]`` when
+    run without it).  Size ``shuffle_partitions`` to the cluster: a few times
+    the executor cores, so that each shuffle partition fits executor memory.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
