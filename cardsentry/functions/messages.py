@@ -40,29 +40,36 @@ def _double(text: Column) -> Column:
     return text.try_cast("double")
 
 
-def decode_columns(parsed: Column) -> list[Column]:
-    """The typed columns read from a parsed message.
+def decode_columns(field) -> list[Column]:
+    """The typed columns read from a parsed message; ``field(name)`` gives its text.
 
     ``trans_time`` takes a full ``yyyy-MM-dd HH:mm:ss`` as it is, or a bare
     ``HH:mm:ss`` with the date written in ``trans_date``.
     """
     return [
-        parsed["cc_num"].alias("cc_num"),
-        parsed["trans_num"].alias("trans_num"),
-        message_event_time(parsed["trans_time"], parsed["trans_date"]).alias("trans_time"),
-        parsed["category"].alias("category"),
-        parsed["merchant"].alias("merchant"),
-        _double(parsed["amt"]).alias("amt"),
-        _double(parsed["merch_lat"]).alias("merch_lat"),
-        _double(parsed["merch_long"]).alias("merch_long"),
+        field("cc_num").alias("cc_num"),
+        field("trans_num").alias("trans_num"),
+        message_event_time(field("trans_time"), field("trans_date")).alias("trans_time"),
+        field("category").alias("category"),
+        field("merchant").alias("merchant"),
+        _double(field("amt")).alias("amt"),
+        _double(field("merch_lat")).alias("merch_lat"),
+        _double(field("merch_long")).alias("merch_long"),
     ]
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Broker records -> ``partition, offset`` and the decoded transaction."""
+    """Broker records -> ``partition, offset`` and the decoded transaction.
+
+    The parsed struct is spread into columns by a generator
+    (``inline_outer``), so a filter on a field -- such as the not-null key a
+    later inner join infers -- stays above it and each payload is parsed
+    once; pushed below, the filter would repeat the parse.
+    """
     parsed = messages.select("partition", "offset",
                              parse_message(payload_text(F.col("value"))).alias("m"))
-    return parsed.select("partition", "offset", *decode_columns(F.col("m")))
+    fields = parsed.select("partition", "offset", F.inline_outer(F.array("m")))
+    return fields.select("partition", "offset", *decode_columns(F.col))
 
 
 def transaction_text(df: DataFrame, column: str) -> Column:
