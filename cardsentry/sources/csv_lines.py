@@ -83,7 +83,16 @@ def scan_by_position(lines: DataFrame, plan: JoinPlan = DEFAULT_PLAN) -> DataFra
         type_name = field.dataType.simpleString()
         value = raw if type_name == "string" else _number(raw, type_name)
         out.append(value.alias(field.name))
-    return parsed.select(*out)
+    return _spread(parsed, F.struct(*out))
+
+
+def _spread(df: DataFrame, row: Column, *keep: str) -> DataFrame:
+    """``keep`` columns and the fields of ``row``, produced by a generator.
+
+    Filters on the fields (a later join's not-null key, a label filter) then
+    stay above the generator instead of repeating the line split below it.
+    """
+    return df.select(*keep, F.inline_outer(F.array(row)))
 
 
 def header_bound_fields(lines: DataFrame, plan: JoinPlan = DEFAULT_PLAN) -> DataFrame:
@@ -105,7 +114,7 @@ def header_bound_fields(lines: DataFrame, plan: JoinPlan = DEFAULT_PLAN) -> Data
     for name in TRANSACTION_COLUMNS:
         pos = F.array_position(F.col("names"), F.lit(name))
         cols.append(F.when(pos > 0, F.get(F.col("values"), (pos - 1).cast("int"))).alias(name))
-    return parsed.select("file_name", "line_no", *cols)
+    return _spread(parsed, F.struct(*cols), "file_name", "line_no")
 
 
 def scan_by_header(lines: DataFrame, plan: JoinPlan = DEFAULT_PLAN) -> DataFrame:

@@ -28,3 +28,18 @@ def test_scoring_runs_in_the_jvm(spark, small_dir):
     plan = _plan(stages.scored(rows, model, forest))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert detection.job_detect(spark, small_dir).columns[-1] == "merch_location"
+
+
+def test_stream_payload_is_parsed_once(spark, small_dir):
+    records = read_table(spark, small_dir, "transaction_messages")
+    rows = stages.enriched(stages.decoded(records), read_table(spark, small_dir, "cardholders"))
+    plan = _plan(rows)
+    assert plan.count("from_json(") == 1 and plan.count("jsonObjectKeys") == 1
+
+
+def test_csv_line_is_split_once(spark, small_dir):
+    from cardsentry.plans.importing import import_rows
+    from cardsentry.sources.csv_lines import scan_by_position
+    rows = import_rows(scan_by_position(read_table(spark, small_dir, "transaction_csv_lines")),
+                       read_table(spark, small_dir, "cardholders"))
+    assert _plan(rows).count("regexp_extract_all") == 1
