@@ -175,6 +175,12 @@ def import_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_outcome_counts(tx, ch)
 
 
+def import_label_counts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The import's outcome counts when transactions come from CSV files bound by position."""
+    lines = read_table(spark, tables_dir, "transaction_csv_lines")
+    return label_outcome_counts(scan_by_position(lines), read_table(spark, tables_dir, "cardholders"))
+
+
 def import_upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import twice as upserts into one store; the second run replaces, never adds."""
     tx, ch = _raw(spark, tables_dir)

@@ -182,13 +182,13 @@ def _trained(spark: SparkSession, tables_dir: str, numeric_features: bool = Fals
                                materialized=True))
 
 
-def trained_model_dir(spark: SparkSession, tables_dir: str) -> str:
+def trained_model_dir(spark: SparkSession, tables_dir: str, numeric_features: bool = False) -> str:
     """Folder holding the job's saved models for ``tables_dir``; trained on first use."""
     def build():
         path = run_dir(spark, "models")
-        save_models(_trained(spark, tables_dir), path)
+        save_models(_trained(spark, tables_dir, numeric_features), path)
         return path
-    return _memo(spark, tables_dir, "model-dir", build)
+    return _memo(spark, tables_dir, f"model-dir-{numeric_features}", build)
 
 
 # --- named queries -----------------------------------------------------------

@@ -83,3 +83,15 @@ def test_replay_and_detect_runs(spark, tables):
     alerts = replay.replay_and_detect(spark, tables)
     assert alerts.columns[-2:] == ["is_fraud", "merch_location"]
     assert alerts.where("is_fraud != 1.0").count() == 0
+
+
+def test_numeric_stream_scores(spark, tables):
+    rows = detection.stream_score_numeric(spark, tables).collect()
+    assert len(rows) == detection.stream_enrich(spark, tables).count()
+    assert all(0 <= r.p_fraud <= 1 and (r.prediction == 1.0) == (r.p_fraud > 0.5) for r in rows)
+
+
+def test_csv_label_counts_law(spark, tables):
+    counts = {r.outcome: r.rows for r in importing.import_label_counts_csv(spark, tables).collect()}
+    assert set(counts) == {"fraud", "non_fraud", "unlabelled", "no_cardholder"}
+    assert counts["fraud"] + counts["non_fraud"] == importing.job_import_csv(spark, tables).count()
