@@ -2,14 +2,15 @@ import os
 
 import pytest
 
-from cardsentry.session import build_session
+from cardsentry.session import build_session, work_dir
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    work = tmp_path_factory.mktemp("work")
-    session = build_session("local[4]", shuffle_partitions=4,
-                            conf={"spark.checkpoint.dir": str(work)})
+def spark():
+    # spark.checkpoint.dir is taken from the session's settings; work_dir
+    # creates a temporary one only when it is unset.
+    session = build_session("local[4]", shuffle_partitions=4)
+    work_dir(session)
     yield session
 
 
