@@ -149,7 +149,8 @@ def _lloyd(seed: int, max_iter: int, keep: list[str]):
         total = int(lengths.sum())
         flat = (np.concatenate([np.asarray(p, dtype=np.int64) for p in pdf["positions"]])
                 if total else np.empty(0, dtype=np.int64))
-        if "values" in pdf.columns and total:
+        unit = "values" not in pdf.columns
+        if not unit and total:
             flat_values = np.concatenate([np.asarray(v, dtype=float) for v in pdf["values"]])
         else:
             flat_values = np.ones(total)
@@ -175,7 +176,10 @@ def _lloyd(seed: int, max_iter: int, keep: list[str]):
             new = np.empty(n, dtype=np.int64)
             for start in range(0, n, chunk):
                 part = slice(start, start + chunk)
-                dot = (centres[:, cols[part]] * vals[part][None, :, :]).sum(axis=2).T
+                gathered = centres[:, cols[part]]
+                if not unit:
+                    gathered = gathered * vals[part][None, :, :]
+                dot = gathered.sum(axis=2).T
                 if n_num:
                     dot = dot + x_num[part] @ z.T
                 new[part] = np.argmin(norms[None, :] - 2.0 * dot, axis=1)
