@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators.joins import DEFAULT_PLAN, JoinPlan, join_dimension
 from cardsentry.schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from cardsentry.session import reliable_checkpoint
 
 # One field: optional spaces and a quoted run (with "" as an escaped quote),
 # or any run of non-comma characters.  Every match starts with its comma, so
@@ -55,7 +56,10 @@ def data_lines(lines: DataFrame, plan: JoinPlan = DEFAULT_PLAN) -> DataFrame:
     """Data lines with their file's header: ``file_name, line_no, text, header``."""
     clean = lines.select("file_name", "line_no",
                          F.regexp_replace("line", "\r$", "").alias("text"))
-    headers = clean.groupBy("file_name").agg(F.min_by("text", "line_no").alias("header"))
+    # One row per file.  It is materialised once, so measuring it for the join
+    # does not cost a second pass over all lines.
+    headers = reliable_checkpoint(
+        clean.groupBy("file_name").agg(F.min_by("text", "line_no").alias("header")))
     with_header = join_dimension(clean, headers, "file_name", how="inner", plan=plan)
     return with_header.where((F.col("text") != F.col("header")) & (F.col("text") != ""))
 
