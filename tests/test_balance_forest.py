@@ -117,3 +117,10 @@ def test_numeric_slots_take_group_means(spark):
         total = sum(c[1] for c in centres)
         assert total == 300 and len(centres) <= 4
         assert abs(sum(c[1] * c[2][-1] for c in centres) / total - np.mean([i % 11 for i in range(300)])) < 1e-9
+
+
+def test_identical_majority_rows_give_one_centre(spark):
+    rows = [(f"t{i}", "a1", "b1", 0.0) for i in range(50)] + [(f"f{i}", "a0", "b0", 1.0) for i in range(4)]
+    model, enc = _encoded(spark, rows)
+    centres = _dense(kmeans_centres(enc, model.width, method="sharded"), model.width)
+    assert len(centres) == 1 and centres[0][1] == 50

@@ -45,3 +45,24 @@ def test_dense_index_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy(F.desc("n"), F.asc("v"))
     expected = df.withColumn("index", F.row_number().over(w) - 1)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_unsupported_join_type_is_refused(spark):
+    import pytest
+    facts, dim = _facts_and_dim(spark)
+    with pytest.raises(ValueError):
+        join_dimension(facts, dim, "key", how="right")
+
+
+def test_hot_file_header_join_salted(spark):
+    from cardsentry.sources.csv_lines import scan_by_position
+    header = "cc_num,first,last,trans_num,trans_date,trans_time,unix_time,category,merchant,amt,merch_lat,merch_long,is_fraud"
+    # Made-up lines: one file holds most of the rows, and some lines repeat.
+    rows = [("big.csv", 1, header)] + [("big.csv", i + 2, f"{i % 7},a,b,t{i},d,t,1,c,m,1.0,2.0,3.0,0")
+                                       for i in range(300)]
+    rows += [("small.csv", 1, header), ("small.csv", 2, "9,a,b,s,d,t,1,c,m,1.0,2.0,3.0,1")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    plain = scan_by_position(lines)
+    salted = scan_by_position(lines, JoinPlan(max_broadcast_bytes=0, hot_key_rows=20))
+    assert sorted(plain.collect()) == sorted(salted.collect())
+    assert salted.count() == 301
