@@ -60,20 +60,25 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, models and stream state.
 
     Read from ``spark.checkpoint.dir``.  When it is unset on a local-mode
-    session a new temporary folder is created and registered; on a cluster
-    an unset value is an error, because a machine-local folder would not
-    survive the loss of an executor.
+    session a new temporary folder is registered as the checkpoint folder
+    (the setting itself cannot change at run time); on a cluster an unset
+    value is an error, because a machine-local folder would not survive the
+    loss of an executor.
     """
+    sc = spark.sparkContext
     value = spark.conf.get(CHECKPOINT_KEY, None)
-    if not value:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"{CHECKPOINT_KEY} is not set; point it at a folder shared by the cluster")
-        value = tempfile.mkdtemp(prefix="cardsentry-")
-        spark.conf.set(CHECKPOINT_KEY, value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    if value:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(value)
+        return value.rstrip("/")
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(
+            f"{CHECKPOINT_KEY} is not set; point it at a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardsentry-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
