@@ -41,15 +41,31 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _address(self, name: str) -> tuple[dict, str | None]:
+        """Options and path that name a table: by name for stores with a catalog, else a folder."""
+        key = _NAMED_FORMATS.get(self.fmt)
+        if key:
+            return {key: name}, None
+        return {}, self.path(name)
+
     def write(self, df: DataFrame, name: str, mode: str = "append") -> None:
-        writer = df.write.format(self.fmt).mode(mode).options(**self.options)
-        if self.fmt in ("parquet", "orc", "json", "csv", "text"):
-            writer.save(self.path(name))
+        options, path = self._address(name)
+        writer = df.write.format(self.fmt).mode(mode).options(**self.options).options(**options)
+        if path:
+            writer.save(path)
         else:
-            writer.option("table", name).save()
+            writer.save()
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = spark.read.format(self.fmt).options(**self.options)
-        if self.fmt in ("parquet", "orc", "json", "csv", "text"):
-            return reader.load(self.path(name))
-        return reader.option("table", name).load()
+        options, path = self._address(name)
+        reader = spark.read.format(self.fmt).options(**self.options).options(**options)
+        return reader.load(path) if path else reader.load()
+
+
+# Formats that address a table by name (the option that carries it); every
+# other format (parquet, orc, json, delta, ...) stores a table in a folder.
+_NAMED_FORMATS = {
+    "org.apache.spark.sql.cassandra": "table",
+    "cassandra": "table",
+    "jdbc": "dbtable",
+}

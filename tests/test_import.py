@@ -77,3 +77,14 @@ def test_preview_orders_by_text(spark, small_dir):
     assert len(rows) == min(20, read_table(spark, small_dir, "cardholders").count())
     assert cards == sorted(cards, key=lambda s: s.encode("utf-8"))
     assert os.path.isdir(small_dir)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "json"])
+def test_store_round_trip_by_format(spark, scratch, fmt):
+    store = TableStore(f"{scratch}/{fmt}", fmt=fmt)
+    df = spark.createDataFrame([("a", 1.5), ("b", None)], "k string, v double")
+    store.write(df, "t", mode="overwrite")
+    store.write(df, "t")
+    assert sorted(store.read(spark, "t").select("k", "v").collect(), key=str) == \
+        sorted(df.collect() * 2, key=str)
+    assert TableStore("x", fmt="jdbc")._address("t") == ({"dbtable": "t"}, None)
