@@ -258,7 +258,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: s
         return pa.table([pa.array(keys, texts.schema.field("keys").type.value_type), pa.array(out, pa.binary())], ["key", "ids"])
 
     asked = texts.mapInArrow(distinct_words, "part long, block long, n long, numbers binary, lengths binary, words binary")
-    encoded = asked.repartition(parts, "part").mapInArrow(
+    encoded = asked.repartitionById(parts, F.col("part").cast("int")).mapInArrow(
         encode, "block long, n long, numbers binary, counts binary, n_ids long, ids binary")
     placed = texts.mapInArrow(positions, f"block long, keys array<{key_type}>, n_words binary, n_distinct long, codes binary")
     whole = placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(reassemble, f"key {key_type}, ids binary")

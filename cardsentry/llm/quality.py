@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cardsentry.llm.arrays import RangeHash, chunks, sums, words
+from cardsentry.session import reliable_checkpoint
 
 STATISTICS = (
     "log_bytes", "word_bytes", "upper_share", "digit_share", "symbol_share", "exclamation_share",
@@ -114,35 +115,29 @@ def tree_rules(node, path: tuple = ()) -> Iterator[tuple[tuple[str, bool, float]
         yield from tree_rules(node.rightChild(), (*path, (name, True, at)))
 
 
-def fit_quality(texts: DataFrame, max_rows: int = 20000, trees: int = 12, depth: int = 4,
-                penalty: float = 0.001, text: str = "text", label: str = "label") -> RuleModel:
-    """Fit on at most ``max_rows`` labelled texts, chosen by a hash of the text.
+def fit_quality(texts: DataFrame, trees: int = 12, depth: int = 4, penalty: float = 0.001) -> RuleModel:
+    """Fit on a bounded sample of rows with ``text`` and ``label`` (1: good quality).
 
-    Rows without a label are left out.  With no rows, or one label only, the
-    model has no rules and scores that label's share.
+    A null text counts as empty.  With no rows, or one label only, the model
+    has no rules and scores that label's share.
     """
-    known = (texts.where(F.col(label).isin(0, 1))
-             .select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
-             .orderBy(F.xxhash64("text"), "label").limit(max_rows))
-    measured = add_statistics(known).drop("text").cache()
-    try:
-        rows, ones = measured.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-        if ones in (0, rows):
-            share = (ones + 0.5) / (rows + 1)
-            return RuleModel([], [], float(np.log(share / (1 - share))))
-        vectors = VectorAssembler(inputCols=list(STATISTICS), outputCol="features")
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, minInstancesPerNode=3).fit(
-            vectors.transform(measured.select("label", "statistics.*")))
-        found = (rule for tree in forest.trees for rule in tree_rules(tree._call_java("rootNode")))
-        rules = sorted(dict.fromkeys(found))
-        columns = [holds(rule).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)]
-        matrix = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features")
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60).fit(
-            matrix.transform(measured.select("label", *columns)).select("label", "features"))
-        used = [(r, float(w)) for r, w in zip(rules, lasso.coefficients.toArray(), strict=True) if w]
-        return RuleModel([r for r, _ in used], [w for _, w in used], float(lasso.intercept))
-    finally:
-        measured.unpersist()
+    known = texts.select("text", F.col("label").cast("double").alias("label"))
+    measured = reliable_checkpoint(add_statistics(known).drop("text"))
+    rows, ones = measured.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if ones in (0, rows):
+        share = (ones + 0.5) / (rows + 1)
+        return RuleModel([], [], float(np.log(share / (1 - share))))
+    vectors = VectorAssembler(inputCols=list(STATISTICS), outputCol="features")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, minInstancesPerNode=3).fit(
+        vectors.transform(measured.select("label", "statistics.*")))
+    found = (rule for tree in forest.trees for rule in tree_rules(tree._call_java("rootNode")))
+    rules = sorted(dict.fromkeys(found))
+    columns = [holds(rule).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)]
+    matrix = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features")
+    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60).fit(
+        matrix.transform(measured.select("label", *columns)).select("label", "features"))
+    used = [(r, float(w)) for r, w in zip(rules, lasso.coefficients.toArray(), strict=True) if w]
+    return RuleModel([r for r, _ in used], [w for _, w in used], float(lasso.intercept))
 
 
 def score_quality(docs: DataFrame, model: RuleModel, text: str = "text", to: str = "score") -> DataFrame:

@@ -3,82 +3,366 @@
 Suffixes begin at anchors: positions chosen by their own content, so that
 every window of ``length`` bytes holds one at the same place wherever the
 window occurs.  Sampled splitters range-partition the suffixes by their
-leading token; each bucket is sorted by multikey quicksort, and neighbours
-are compared, across bucket boundaries too.  A suffix whose whole
-surroundings occur in an earlier document is a copy.  Around the ends of
-copies, where surroundings differ, the single windows are sorted and compared
-the same way.
+leading tokens; each bucket is sorted by multikey quicksort, and neighbours
+are compared, across bucket boundaries too.
+
+A suffix whose whole surroundings also occur in an earlier document is a copy.
+At the ends of copies, where surroundings differ, the suffixes of single
+windows are sorted and compared in the same way.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cardsentry.llm.arrays import RangeHash, chunks, distinct, mix, ranges, runs
+from cardsentry.llm.arrays import RangeHash, chunks, mix, ranges, runs
 from cardsentry.session import reliable_checkpoint
 
 TOKEN_BYTES = 20
-GATHER_BYTES = 24 << 20
-_END = np.uint64(0xFFFFFFFFFFFFFFFF)
+GATHER_ROWS = 1_500_000
+SAMPLED_TEXTS = 64
+BROADCAST_BYTES = 64 << 20
+
+# What a suffix turns out to be: equal to one of an earlier document, the
+# earliest of several equal ones, or equal to others in its leading token only.
+_COPY, _SOURCE, _SHARED = 1, 2, 3
+_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
+Suffixes = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-def _over_window(values: np.ndarray, width: int, pick) -> np.ndarray:
+
+def _over_window(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
     """``pick`` (minimum or maximum) of each ``width`` values from a position on."""
     done = 1
     while 2 * done <= width:
         values = pick(values[:len(values) - done], values[done:])
         done *= 2
-    return pick(values[:len(values) - (width - done)], values[width - done:]) if done < width else values
+    rest = width - done
+    return pick(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Suffixes:
     """Text number, position in the text, leading token and surroundings' hash of each anchor.
 
     An anchor is where the smallest token of some window begins.  Its
     surroundings are all windows that hold its token.
     """
     width = length - TOKEN_BYTES + 1
-    size = len(data)
-    if size < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+    if len(data) < length:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashed = RangeHash(data)
-    at = np.arange(size - TOKEN_BYTES + 1)
-    tokens = hashed(at, at + TOKEN_BYTES) >> np.uint64(1)
+    at = np.arange(len(data) - TOKEN_BYTES + 1)
     text_end = np.repeat(offsets[1:], np.diff(offsets))
-    tokens[at + TOKEN_BYTES > text_end[at]] = _END
+    tokens = hashed(at, at + TOKEN_BYTES) >> np.uint64(1)
+    tokens[at + TOKEN_BYTES > text_end[at]] = _NONE
     least = _over_window(tokens, width, np.minimum)
     starts = np.arange(len(least))
     least[starts + length > text_end[starts]] = 0
-    padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    place = np.flatnonzero((_over_window(padded, width, np.maximum)[:len(tokens)] == tokens) & (tokens != _END))
+    padding = np.zeros(width - 1, np.uint64)
+    chosen = _over_window(np.concatenate([padding, least, padding]), width, np.maximum)[:len(tokens)] == tokens
+    place = np.flatnonzero(chosen & (tokens != _NONE))
     text = np.searchsorted(offsets, place, "right") - 1
     low = np.maximum(place - (width - 1), offsets[text])
     high = np.minimum(place + length, offsets[text + 1])
-    around = mix(hashed(low, high) + (place - low).astype(np.uint64))
-    return text, place - offsets[text], tokens[place], around
+    return text, place - offsets[text], mix(tokens[place]), mix(hashed(low, high) + (place - low).astype(np.uint64))
 
 
 def multikey_order(keys: list[np.ndarray]) -> np.ndarray:
-    """Order by the first key, and only where it ties by the next (multikey quicksort over whole keys)."""
+    """Order by the first key, and by the next ones only where it ties (multikey quicksort over whole keys)."""
     order = np.argsort(keys[0])
-    first = keys[0][order]
-    tied = np.zeros(len(order), bool)
-    tied[1:] = first[1:] == first[:-1]
-    tied[:-1] |= tied[1:]
-    if len(keys) > 1 and tied.any():
-        part = order[tied]
-        order[tied] = part[np.lexsort([key[part] for key in reversed(keys)])]
+    same = np.diff(keys[0][order]) == 0
+    tied = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(order) else np.zeros(0, bool)
+    part = order[tied]
+    order[tied] = part[np.lexsort([key[part] for key in reversed(keys)])]
     return order
 
 
-def changes(*keys: np.ndarray) -> np.ndarray:
-    """Whether a row differs from the row before in some key."""
+def _changes(*keys: np.ndarray) -> np.ndarray:
     new = np.ones(len(keys[0]), bool)
     new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
     return new
+
+
+def compare_suffixes(doc: np.ndarray, token: np.ndarray, rest: np.ndarray,
+                     open_tokens: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes by token, rest and document, and in that order what each is.
+
+    ``open_tokens`` go on beyond this bucket's boundaries, so their suffixes
+    are taken to be shared.
+    """
+    order = multikey_order([token, rest, doc])
+    if not len(order):
+        return order, np.zeros(0, np.int64)
+    doc, token, rest = doc[order], token[order], rest[order]
+    new = _changes(token, rest)
+    heads = np.flatnonzero(new)
+    of = np.cumsum(new) - 1
+    copy = doc > doc[heads][of]
+    source = ~copy & np.logical_or.reduceat(copy, heads)[of]
+    run = np.cumsum(_changes(token)) - 1
+    shared = (np.bincount(run, new)[run] > 1) | np.isin(token, open_tokens)
+    return order, np.select([copy, shared, source], [_COPY, _SHARED, _SOURCE], 0)
+
+
+def _pack_rows(part: int, kind: int, doc: np.ndarray, pos: np.ndarray, token: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
+    """One row of suffixes of one part; documents are stored once for all their suffixes."""
+    heads = np.flatnonzero(_changes(doc))
+    steps = np.diff(pos, prepend=0).astype("<i4").view(np.uint8).reshape(-1, 4).T
+    packed = [doc[heads].tobytes(), np.diff(np.append(heads, len(doc))).astype("<u4").tobytes(), np.ascontiguousarray(steps).tobytes()]
+    tokens = [token.tobytes(), (rest >> np.uint64(16)).astype("<u4").tobytes(), rest.astype("<u2").tobytes()]
+    columns = [pa.compress(x, codec="zstd", asbytes=True) for x in packed] + (tokens if kind == 0 else [b""] * 3)
+    return pa.record_batch([[part], [kind], [len(doc)], [len(heads)], *([x] for x in columns)],
+                           ["part", "kind", "n", "n_docs", "docs", "counts", "steps", "tokens", "rest_high", "rest_low"])
+
+
+_PACKED = ("part long, kind long, n long, n_docs long, docs binary, counts binary, steps binary, "
+           "tokens binary, rest_high binary, rest_low binary")
+
+
+def _unpack_rows(row: dict) -> Suffixes:
+    docs, counts, steps = (
+        np.frombuffer(pa.decompress(row[name], size, codec="zstd", asbytes=True), kind)
+        for name, size, kind in (("docs", 8 * row["n_docs"], np.int64), ("counts", 4 * row["n_docs"], "<u4"),
+                                 ("steps", 4 * row["n"], np.uint8)))
+    pos = np.cumsum(np.ascontiguousarray(steps.reshape(4, -1).T).view("<i4").ravel(), dtype=np.int64)
+    if row["kind"]:
+        return np.repeat(docs, counts), pos, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    token = np.frombuffer(row["tokens"], np.uint64)
+    high, low = np.frombuffer(row["rest_high"], "<u4"), np.frombuffer(row["rest_low"], "<u2")
+    return np.repeat(docs, counts), pos, token, high.astype(np.uint64) << np.uint64(16) | low
+
+
+def _sort_everywhere(rows: DataFrame, suffixes: Callable[[Iterator[pa.RecordBatch]], Iterator[Suffixes]],
+                     sources: bool = False) -> DataFrame:
+    """Sort the suffixes that a function finds in the rows, and say what they are.
+
+    Returns rows of ``doc``, ``kind`` and ``places`` (packed 64-bit positions);
+    a document may have several.  Earliest of equal suffixes are told only if
+    ``sources`` are asked for.  Equal suffixes within a task are settled there,
+    so only the earliest of them travels, however common a passage is.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, token, rest in suffixes(batches):
+            step = max(1, len(token) // 2000)
+            yield pa.record_batch([pa.array(token[::step].view(np.int64)), pa.array((rest[::step] >> np.uint64(16)).view(np.int64))],
+                                  ["token", "rest"])
+
+    sampled = rows.where(F.pmod(F.xxhash64("doc"), F.lit(SAMPLED_TEXTS)) == 0)
+    found = sampled.mapInArrow(sample, "token long, rest long").orderBy(F.xxhash64("token", "rest")).limit(100 * parts).toPandas()
+    tokens, rests = (found[c].to_numpy(np.int64).view(np.uint64) for c in ("token", "rest"))
+    order = np.lexsort((rests, tokens))[len(tokens) // parts // 2::max(1, len(tokens) // parts)][:parts - 1]
+    splitters = np.empty(len(order), [("token", np.uint64), ("rest", np.uint64)])
+    splitters["token"], splitters["rest"] = tokens[order], rests[order]
+
+    def part_of(token: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        low = np.searchsorted(splitters["token"], token, "left")
+        high = np.searchsorted(splitters["token"], token, "right")
+        for i in np.flatnonzero(low < high):
+            low[i] += np.searchsorted(splitters["rest"][low[i]:high[i]], rest[i], "right")
+        return low
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush(held: list[Suffixes]) -> Iterator[pa.RecordBatch]:
+            doc, pos, token, rest = (np.concatenate(x) for x in zip(*held, strict=True))
+            rest = rest >> np.uint64(16)
+            order, found = compare_suffixes(doc, token, rest)
+            kind = np.empty(len(order), np.int64)
+            kind[order] = found
+            for told in (_COPY, _SOURCE):
+                some = kind == told
+                if some.any() and (told == _COPY or sources):
+                    yield _pack_rows(int(token[0] % np.uint64(parts)), told, doc[some], pos[some], token, rest)
+            doc, pos, token, rest = (x[kind != _COPY] for x in (doc, pos, token, rest))
+            part = part_of(token, rest)
+            order = np.argsort(part, kind="stable")
+            for chosen in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                if len(chosen):
+                    yield _pack_rows(int(part[chosen[0]]), 0, doc[chosen], pos[chosen], token[chosen], rest[chosen])
+
+        held: list[Suffixes] = []
+        for some in suffixes(batches):
+            held.append(some)
+            if sum(len(x[0]) for x in held) >= GATHER_ROWS:
+                yield from flush(held)
+                held = []
+        if sum(len(x[0]) for x in held):
+            yield from flush(held)
+
+    def by_document(doc: np.ndarray, pos: np.ndarray, kind: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((pos, kind, doc))
+        doc, pos, kind = doc[order], pos[order], kind[order]
+        heads = np.flatnonzero(_changes(doc, kind)) if len(doc) else np.zeros(0, np.int64)
+        raw, ends = pos.astype("<i8").tobytes(), np.append(heads[1:], len(doc))
+        places = [raw[8 * a:8 * b] for a, b in zip(heads.tolist(), ends.tolist(), strict=False)]
+        yield pa.record_batch([pa.array(doc[heads]), pa.array(kind[heads].astype(np.int64)), pa.array(places, pa.binary())],
+                              ["doc", "kind", "places"])
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[Suffixes]] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["kind"]:
+                    doc, pos, _, _ = _unpack_rows(row)
+                    yield from by_document(doc, pos, np.full(len(doc), row["kind"]))
+                else:
+                    held.setdefault(row["part"], []).append(_unpack_rows(row))
+        for part, some in held.items():
+            doc, pos, token, rest = (np.concatenate(x) for x in zip(*some, strict=True))
+            order, kind = compare_suffixes(doc, token, rest, splitters["token"][max(0, part - 1):part + 1])
+            told = (kind > 0) & (sources | (kind != _SOURCE))
+            yield from by_document(doc[order[told]], pos[order[told]], kind[told])
+
+    dealt = rows.mapInArrow(deal, _PACKED).repartitionById(parts, F.col("part").cast("int"))
+    return dealt.mapInArrow(sort, "doc long, kind long, places binary")
+
+
+def _places_of(found: DataFrame, **kinds: tuple[int, ...]) -> DataFrame:
+    """One row per document, with a column of places for some kinds of suffixes each."""
+    return found.groupBy("doc").agg(*(
+        F.collect_list(F.when(F.col("kind").isin(*told), F.col("places"))).alias(name) for name, told in kinds.items()))
+
+
+def _beside(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Join places to the texts, sent to every task only when they measure less than BROADCAST_BYTES."""
+    size = F.aggregate(F.concat("copies", "shared"), F.lit(0).cast("long"), lambda n, x: n + F.octet_length(x) + 32)
+    measured = places.agg(F.coalesce(F.sum(size + 64), F.lit(0))).first()[0]
+    return texts.join(F.broadcast(places) if measured < BROADCAST_BYTES else places, "doc", how)
+
+
+def _numbers(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(x or []), "<i8") for x in column.to_pylist()]
+
+
+def _covered(size: int, places: np.ndarray, low: int, length: int) -> np.ndarray:
+    """Bytes of a text within windows: from ``low`` before each place to ``length`` after it."""
+    edges = np.zeros(size + 1, np.int64)
+    if size >= length:
+        np.add.at(edges, np.maximum(places - low, 0), 1)
+        np.add.at(edges, np.minimum(places, size - length) + length, -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
+def remove_repeated(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Remove the bytes of every ``length``-byte string that also starts in a document with a smaller key.
+
+    Strings are compared as UTF-8 bytes on the input, not on what is left, and
+    never cross documents.  Adds to the columns of ``docs``: ``n_bytes``,
+    ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` of the bytes
+    left, and ``kept_text``, in which a character cut in half is kept whole.
+    Keys are whole numbers; documents with equal keys are not compared with
+    each other.  A null text counts as empty.
+    """
+    width = length - TOKEN_BYTES + 1
+    half = TOKEN_BYTES + (length - TOKEN_BYTES) // 2
+    texts = docs.withColumns({"doc": F.col(key).cast("long"), "_text": F.col(text)}).select("doc", F.col("_text").alias("text"))
+
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
+        for rows, data, offsets in chunks(batches, "text"):
+            at, pos, token, rest = anchors(data, offsets, length)
+            yield rows.column(0).to_numpy()[at], pos, token, rest
+
+    found = reliable_checkpoint(_places_of(_sort_everywhere(texts, anchored), copies=(_COPY,), shared=(_SHARED,)))
+
+    def ends_of_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in chunks(batches, "text"):
+            copies, shared = (_numbers(rows.column(i)) for i in (2, 3))
+            doc, start, pieces, marks = [], [], [], []
+            for i, name in enumerate(rows.column(0).to_pylist()):
+                size = int(offsets[i + 1] - offsets[i])
+                left = np.concatenate([[0], np.cumsum(~_covered(size, copies[i], width - 1, length))])
+                wanted = np.zeros(size - length + 1, bool)
+                first = np.maximum(shared[i] - (width - 1), 0)
+                wanted[ranges(first, np.minimum(shared[i], size - length) - first + 1)] = True
+                wanted &= left[length:] > left[:-length]
+                anchor = np.sort(shared[i])
+                for a, b in zip(*runs(wanted), strict=True):
+                    doc.append(name)
+                    start.append(int(a))
+                    pieces.append(data[offsets[i] + a:offsets[i] + b + length - 1].tobytes())
+                    inside = anchor[np.searchsorted(anchor, a):np.searchsorted(anchor, b + length - TOKEN_BYTES, "left")]
+                    marks.append((inside - a).astype("<i8").tobytes())
+            yield pa.record_batch(
+                [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(pieces, pa.binary()), pa.array(marks, pa.binary())],
+                ["doc", "start", "piece", "marks"])
+
+    ends = reliable_checkpoint(_beside(texts, found.where(F.size("shared") > 0), "inner").mapInArrow(
+        ends_of_copies, "doc long, start long, piece binary, marks binary"))
+
+    def strings(rows: pa.RecordBatch, places: list[np.ndarray], size: int) -> Suffixes:
+        """Suffixes of ``size`` bytes at places of each row's piece, where they fit."""
+        data = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint8)
+        offsets = np.concatenate([[0], np.cumsum([len(x.as_buffer()) for x in rows.column(2)])]).astype(np.int64)
+        row = np.repeat(np.arange(len(places)), [len(x) for x in places])
+        place = np.concatenate([*places, np.zeros(0, np.int64)]).astype(np.int64)
+        fits = (place >= 0) & (place + size <= np.diff(offsets)[row])
+        row, place = row[fits], place[fits]
+        at = offsets[row] + place
+        token = RangeHash(data)(at, at + size)
+        return rows.column(0).to_numpy()[row], rows.column(1).to_numpy()[row] + place, token, mix(token ^ np.uint64(size))
+
+    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
+        """The token with half the rest of a window before or after it: one of them is in every window."""
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                rows = batch.slice(at, 4096)
+                marks = [np.frombuffer(x, "<i8") for x in rows.column(3).to_pylist()]
+                yield strings(rows, [np.concatenate([m, m - (half - TOKEN_BYTES)]) for m in marks], half)
+
+    known = _places_of(_sort_everywhere(ends, halves, sources=True), known=(_COPY, _SOURCE, _SHARED))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
+        """All windows with a half that other documents have too."""
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                rows = batch.slice(at, 4096)
+                places = []
+                for start, piece, halves_known in zip(rows.column(1).to_pylist(), rows.column(2), _numbers(rows.column(4)), strict=True):
+                    wanted = np.zeros(len(piece.as_buffer()) - length + 1, bool)
+                    first = halves_known - start - (length - half)
+                    near = (first < len(wanted)) & (halves_known >= start)
+                    first, last = np.maximum(first[near], 0), np.minimum(halves_known[near] - start, len(wanted) - 1)
+                    wanted[ranges(first, last - first + 1)] = True
+                    places.append(np.flatnonzero(wanted))
+                yield strings(rows, places, length)
+
+    single = _places_of(_sort_everywhere(reliable_checkpoint(ends.join(known, "doc")), windows), shared=(_COPY,))
+    whole = reliable_checkpoint(
+        found.select("doc", "copies").join(single, "doc", "full")
+        .select("doc", *(F.coalesce(c, F.array().cast("array<binary>")).alias(c) for c in ("copies", "shared")))
+        .where((F.size("copies") > 0) | (F.size("shared") > 0)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in chunks(batches, "text"):
+            copies, single = (_numbers(rows.column(rows.schema.get_field_index(c))) for c in ("copies", "shared"))
+            out = []
+            for i in range(len(rows)):
+                own = data[offsets[i]:offsets[i + 1]]
+                left = ~(_covered(len(own), copies[i], width - 1, length) | _covered(len(own), single[i], 0, length))
+                kept = own[left].tobytes()
+                characters = np.flatnonzero((own & 0xC0) != 0x80)
+                sizes = np.diff(np.append(characters, len(own)))
+                whole = np.repeat(np.logical_or.reduceat(left, characters), sizes) if len(own) else left
+                out.append((len(own), len(own) - len(kept), len(runs(~left)[0]), hashlib.sha256(kept).hexdigest(),
+                            own[whole].tobytes().decode("utf-8")))
+            numbers = [pa.array(c, pa.int64()) for c in list(zip(*out, strict=True))[:3]]
+            digests, texts = (pa.array(c, pa.string()) for c in list(zip(*out, strict=True))[3:])
+            kept_columns = [rows.column(rows.schema.get_field_index(c)) for c in columns]
+            yield pa.RecordBatch.from_arrays([*kept_columns, *numbers, digests, texts], [*columns, *added])
+
+    added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
+    kept = docs.drop(*added, "copies", "shared", "doc")
+    columns = kept.columns
+    schema = StructType([*kept.schema.fields, *(StructField(c, LongType()) for c in added[:3]),
+                         *(StructField(c, StringType()) for c in added[3:])])
+    if text != "text":
+        kept = kept.withColumn("text", F.col(text))
+    return _beside(kept.withColumn("doc", F.col(key).cast("long")), whole, "left").mapInArrow(cut, schema)

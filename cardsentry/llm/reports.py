@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import ann, bpe, html_text, near_duplicates, packing, quality, repeated_text, sharding, topk, toxicity
+from cardsentry.llm.samples import labelled_sample
 from cardsentry.sources.tables import read_table
 
 
@@ -24,12 +25,6 @@ def _ranks() -> bytes:
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return docs.join(labels, "doc_id")
-
-
 def _decided(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -37,16 +32,18 @@ def _decided(scored: DataFrame, held_out: Column) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, by rules learned on two thirds of the labels."""
     held_out = _remainder(3) == 1
-    model = quality.fit_quality(_labelled(spark, tables_dir, "quality").where(~held_out))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    model = quality.fit_quality(labelled_sample(docs, labels, "quality"))
     return _decided(quality.score_quality(docs, model), held_out)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by n-gram weights learned on four fifths of the labels."""
     held_out = _remainder(5) == 0
-    model = toxicity.fit_toxicity(_labelled(spark, tables_dir, "toxic").where(~held_out))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic"))
     return _decided(toxicity.score_toxicity(docs, model), held_out)
 
 

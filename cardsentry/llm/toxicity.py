@@ -78,12 +78,11 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 4, alpha:
     return ToxicityModel(kept.astype(np.int32), weights, intercept)
 
 
-def fit_toxicity(texts: DataFrame, max_rows: int = 8000, text: str = "text", label: str = "label") -> ToxicityModel:
-    """Fit on at most ``max_rows`` labelled texts, up to half of them toxic.
+def fit_toxicity(texts: DataFrame) -> ToxicityModel:
+    """Fit on a bounded sample of rows with ``text`` and ``label`` (1: toxic).
 
-    Texts are chosen by a hash of their own, and only their hashed features
-    come to Spark's driver.  Rows without a label are left out; a null text
-    counts as empty.
+    Only their hashed features come to Spark's driver.  A null text counts as
+    empty.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches, "text"):
@@ -95,10 +94,7 @@ def fit_toxicity(texts: DataFrame, max_rows: int = 8000, text: str = "text", lab
             packed = [values[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
             yield pa.record_batch([rows.column(1), pa.array(packed, pa.binary())], ["label", "features"])
 
-    known = texts.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    toxic, clean = (known.where(F.col("label") == value).orderBy(F.xxhash64("text")).limit(max_rows // 2)
-                    for value in (1, 0))
-    rows = toxic.unionAll(clean).mapInArrow(features, "label int, features binary").collect()
+    rows = texts.select("text", "label").mapInArrow(features, "label int, features binary").collect()
     rows.sort(key=lambda r: (bytes(r.features), r.label))
     return fit_ftrl([np.frombuffer(r.features, np.int32) for r in rows],
                     np.array([r.label for r in rows], np.int64))
