@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import bpe, near_duplicates, packing, quality, repeated_text, toxicity
+from cardsentry.llm.samples import labelled_sample
 from cardsentry.session import run_dir
 from cardsentry.sources.tables import read_table
 
@@ -21,20 +22,17 @@ NEAR_DUPLICATE_PERCENT = 80
 PASSAGE_BYTES = 50
 
 
-def _labelled(spark: SparkSession, docs: DataFrame, tables_dir: str, label: str) -> DataFrame:
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
-    model = toxicity.fit_toxicity(_labelled(spark, docs, tables_dir, "toxic"))
+    labels = read_table(spark, tables_dir, "labels")
+    model = toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic"))
     return toxicity.score_toxicity(docs, model, to="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are likelier of good quality than not."""
-    model = quality.fit_quality(_labelled(spark, docs, tables_dir, "quality"))
+    labels = read_table(spark, tables_dir, "labels")
+    model = quality.fit_quality(labelled_sample(docs, labels, "quality"))
     return quality.score_quality(docs, model, to="_quality").where("_quality >= 0.5").drop("_quality")
 
 
