@@ -30,18 +30,23 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def text_slices(offsets: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """First and last text of slices with about ``max_bytes`` each; a longer text comes alone."""
+    start, n = 0, len(offsets) - 1
+    while start < n:
+        end = min(max(int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1, start + 1), n)
+        yield start, end
+        start = end
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with about ``max_bytes`` of text each; a longer text comes alone."""
     for batch in batches:
         data, offsets = flat_text(batch.column(batch.schema.get_field_index(column)))
-        start = 0
-        while start < len(batch):
-            end = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
-            end = min(max(end, start + 1), len(batch))
+        for start, end in text_slices(offsets, max_bytes):
             yield (batch.slice(start, end - start), data[offsets[start]:offsets[end]],
                    offsets[start:end + 1] - offsets[start])
-            start = end
 
 
 _powers: dict[int, np.ndarray] = {}

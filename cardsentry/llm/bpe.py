@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from cardsentry.llm.arrays import RangeHash, chunks, mix, ranges
+from cardsentry.llm.arrays import CHUNK_BYTES, RangeHash, chunks, mix, ranges, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 12 << 20
@@ -116,9 +116,13 @@ def number_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, lis
     and the count of words before each text.  Numbers depend on the words and
     their counts alone, not on the order of the texts.
     """
-    starts = split_words(data, offsets)
+    found = []
+    for a, b in text_slices(offsets, CHUNK_BYTES):
+        part = data[offsets[a]:offsets[b]]
+        begins = split_words(part, offsets[a:b + 1] - offsets[a])
+        found.append((begins + offsets[a], RangeHash(part)(begins, np.append(begins[1:], len(part))[:len(begins)])))
+    starts, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
     ends = np.append(starts[1:], len(data))[:len(starts)]
-    hashes = RangeHash(data)(starts, ends)
     low = np.uint64(max(len(starts), 1).bit_length())
     order = np.sort(hashes >> low << low | np.arange(len(starts), dtype=np.uint64)) & ((np.uint64(1) << low) - np.uint64(1))
     order = order.astype(np.int64)

@@ -33,6 +33,8 @@ LOWEST_LEVEL = 32
 # than this, six standard errors, are not confirmed on their sets.
 ESTIMATE_MARGIN = 0.13
 SMALL_GROUP = 16
+# Ids of documents to compare are sent to every task up to this many (64 MB).
+BROADCAST_IDS = 8_000_000
 # Values drawn at a time by each element of sets of at least and below these sizes.
 DRAWS = ((1, 48, 64), (48, 256, 16), (256, 1024, 4), (1024, 1 << 62, 1))
 
@@ -189,6 +191,8 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: in
             yield rows.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     involved = likely.select(F.col("a").alias("doc")).unionByName(likely.select(F.col("b").alias("doc"))).distinct()
+    if involved.count() < BROADCAST_IDS:
+        involved = F.broadcast(involved)
     sets = docs.join(involved, "doc", "left_semi").mapInArrow(gather, "doc long, shingles binary")
     first, second = (sets.select(F.col("doc").alias(n), F.col("shingles").alias(f"of_{n}")) for n in "ab")
     return likely.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")

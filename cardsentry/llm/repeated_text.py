@@ -20,21 +20,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from cardsentry.llm.arrays import RangeHash, chunks, mix, ranges, runs
+from cardsentry.llm.arrays import CHUNK_BYTES, RangeHash, chunks, mix, ranges, runs, text_slices
 from cardsentry.session import reliable_checkpoint
 
 TOKEN_BYTES = 20
 GATHER_ROWS = 1_500_000
 SAMPLED_TEXTS = 64
-BROADCAST_BYTES = 64 << 20
 
 # What a suffix turns out to be: equal to one of an earlier document, the
 # earliest of several equal ones, or equal to others in its leading token only.
 _COPY, _SOURCE, _SHARED = 1, 2, 3
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
+# Places of different rows lie this far apart when they are searched together.
+_ROW = 1 << 32
+
 Suffixes = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -143,7 +145,7 @@ def _sort_everywhere(rows: DataFrame, suffixes: Callable[[Iterator[pa.RecordBatc
                      sources: bool = False) -> DataFrame:
     """Sort the suffixes that a function finds in the rows, and say what they are.
 
-    Returns rows of ``doc``, ``kind`` and ``places`` (packed 64-bit positions);
+    Returns rows of ``doc``, ``kind`` and ``places`` (packed 32-bit positions);
     a document may have several.  Earliest of equal suffixes are told only if
     ``sources`` are asked for.  Equal suffixes within a task are settled there,
     so only the earliest of them travels, however common a passage is.
@@ -201,8 +203,8 @@ def _sort_everywhere(rows: DataFrame, suffixes: Callable[[Iterator[pa.RecordBatc
         order = np.lexsort((pos, kind, doc))
         doc, pos, kind = doc[order], pos[order], kind[order]
         heads = np.flatnonzero(_changes(doc, kind)) if len(doc) else np.zeros(0, np.int64)
-        raw, ends = pos.astype("<i8").tobytes(), np.append(heads[1:], len(doc))
-        places = [raw[8 * a:8 * b] for a, b in zip(heads.tolist(), ends.tolist(), strict=False)]
+        raw, ends = pos.astype("<i4").tobytes(), np.append(heads[1:], len(doc))
+        places = [raw[4 * a:4 * b] for a, b in zip(heads.tolist(), ends.tolist(), strict=False)]
         yield pa.record_batch([pa.array(doc[heads]), pa.array(kind[heads].astype(np.int64)), pa.array(places, pa.binary())],
                               ["doc", "kind", "places"])
 
@@ -231,23 +233,51 @@ def _places_of(found: DataFrame, **kinds: tuple[int, ...]) -> DataFrame:
         F.collect_list(F.when(F.col("kind").isin(*told), F.col("places"))).alias(name) for name, told in kinds.items()))
 
 
-def _beside(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Join places to the texts, sent to every task only when they measure less than BROADCAST_BYTES."""
-    size = F.aggregate(F.concat("copies", "shared"), F.lit(0).cast("long"), lambda n, x: n + F.octet_length(x) + 32)
-    measured = places.agg(F.coalesce(F.sum(size + 64), F.lit(0))).first()[0]
-    return texts.join(F.broadcast(places) if measured < BROADCAST_BYTES else places, "doc", how)
+def _squeezed(docs: DataFrame, text: str) -> DataFrame:
+    """The texts as compressed binaries, for a join that moves them."""
+    schema = StructType([StructField(f.name, BinaryType()) if f.name == text else f for f in docs.schema])
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(text)
+            raw = [b"" if x is None else x.encode() for x in batch.column(at).to_pylist()]
+            packed = [len(x).to_bytes(8, "little") + pa.compress(x, codec="zstd", asbytes=True) for x in raw]
+            columns = batch.columns
+            columns[at] = pa.array(packed, pa.binary())
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return docs.mapInArrow(squeeze, schema)
+
+
+def _texts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Like ``chunks``, for squeezed texts."""
+    for batch in batches:
+        at = batch.schema.get_field_index(text)
+        sizes = [int.from_bytes(x.as_buffer()[:8].to_pybytes(), "little") for x in batch.column(at)]
+        for a, b in text_slices(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), CHUNK_BYTES):
+            rows = batch.slice(a, b - a)
+            raw = b"".join(pa.decompress(x.as_buffer()[8:], n, codec="zstd", asbytes=True)
+                           for x, n in zip(rows.column(at), sizes[a:b], strict=True))
+            yield rows, np.frombuffer(raw, np.uint8), np.concatenate([[0], np.cumsum(sizes[a:b])]).astype(np.int64)
+
 
+def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place of all places in a column of lists of packed places."""
+    packed = [b"".join(x or []) for x in column.to_pylist()]
+    row = np.repeat(np.arange(len(packed)), [len(x) // 4 for x in packed])
+    return row, np.frombuffer(b"".join(packed), "<i4").astype(np.int64)
 
-def _numbers(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(x or []), "<i8") for x in column.to_pylist()]
 
+def _wide(row: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return row * _ROW + place
 
-def _covered(size: int, places: np.ndarray, low: int, length: int) -> np.ndarray:
-    """Bytes of a text within windows: from ``low`` before each place to ``length`` after it."""
-    edges = np.zeros(size + 1, np.int64)
-    if size >= length:
-        np.add.at(edges, np.maximum(places - low, 0), 1)
-        np.add.at(edges, np.minimum(places, size - length) + length, -1)
+
+def _covered(offsets: np.ndarray, row: np.ndarray, places: np.ndarray, low: int, length: int) -> np.ndarray:
+    """Bytes of the texts within windows: from ``low`` before each place to ``length`` after it."""
+    edges = np.zeros(offsets[-1] + 1, np.int64)
+    first = np.maximum(places - low, 0) + offsets[row]
+    np.add.at(edges, first, 1)
+    np.add.at(edges, np.minimum(places + offsets[row], offsets[row + 1] - length) + length, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -255,7 +285,7 @@ def remove_repeated(docs: DataFrame, length: int = 50, key: str = "doc_id", text
     """Remove the bytes of every ``length``-byte string that also starts in a document with a smaller key.
 
     Strings are compared as UTF-8 bytes on the input, not on what is left, and
-    never cross documents.  Adds to the columns of ``docs``: ``n_bytes``,
+    never cross documents.  Replaces the text of ``docs`` by ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` of the bytes
     left, and ``kept_text``, in which a character cut in half is kept whole.
     Keys are whole numbers; documents with equal keys are not compared with
@@ -273,66 +303,63 @@ def remove_repeated(docs: DataFrame, length: int = 50, key: str = "doc_id", text
     found = reliable_checkpoint(_places_of(_sort_everywhere(texts, anchored), copies=(_COPY,), shared=(_SHARED,)))
 
     def ends_of_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in chunks(batches, "text"):
-            copies, shared = (_numbers(rows.column(i)) for i in (2, 3))
-            doc, start, pieces, marks = [], [], [], []
-            for i, name in enumerate(rows.column(0).to_pylist()):
-                size = int(offsets[i + 1] - offsets[i])
-                left = np.concatenate([[0], np.cumsum(~_covered(size, copies[i], width - 1, length))])
-                wanted = np.zeros(size - length + 1, bool)
-                first = np.maximum(shared[i] - (width - 1), 0)
-                wanted[ranges(first, np.minimum(shared[i], size - length) - first + 1)] = True
-                wanted &= left[length:] > left[:-length]
-                anchor = np.sort(shared[i])
-                for a, b in zip(*runs(wanted), strict=True):
-                    doc.append(name)
-                    start.append(int(a))
-                    pieces.append(data[offsets[i] + a:offsets[i] + b + length - 1].tobytes())
-                    inside = anchor[np.searchsorted(anchor, a):np.searchsorted(anchor, b + length - TOKEN_BYTES, "left")]
-                    marks.append((inside - a).astype("<i8").tobytes())
-            yield pa.record_batch(
-                [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(pieces, pa.binary()), pa.array(marks, pa.binary())],
-                ["doc", "start", "piece", "marks"])
-
-    ends = reliable_checkpoint(_beside(texts, found.where(F.size("shared") > 0), "inner").mapInArrow(
-        ends_of_copies, "doc long, start long, piece binary, marks binary"))
-
-    def strings(rows: pa.RecordBatch, places: list[np.ndarray], size: int) -> Suffixes:
-        """Suffixes of ``size`` bytes at places of each row's piece, where they fit."""
-        data = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint8)
-        offsets = np.concatenate([[0], np.cumsum([len(x.as_buffer()) for x in rows.column(2)])]).astype(np.int64)
-        row = np.repeat(np.arange(len(places)), [len(x) for x in places])
-        place = np.concatenate([*places, np.zeros(0, np.int64)]).astype(np.int64)
-        fits = (place >= 0) & (place + size <= np.diff(offsets)[row])
-        row, place = row[fits], place[fits]
-        at = offsets[row] + place
-        token = RangeHash(data)(at, at + size)
-        return rows.column(0).to_numpy()[row], rows.column(1).to_numpy()[row] + place, token, mix(token ^ np.uint64(size))
+        """The parts of each text with windows around shared anchors that are not all copies."""
+        for rows, data, offsets in _texts(batches, "text"):
+            shared, anchor = _numbers(rows.column(3))
+            left = np.concatenate([[0], np.cumsum(~_covered(offsets, *_numbers(rows.column(2)), width - 1, length))])
+            wanted = np.zeros(len(data) + 1, bool)
+            first = np.maximum(anchor - (width - 1), 0) + offsets[shared]
+            wanted[ranges(first, np.minimum(anchor + offsets[shared], offsets[shared + 1] - length) - first + 1)] = True
+            wanted[:len(data) - length + 1] &= left[length:] > left[:len(left) - length]
+            starts, stops = runs(wanted)
+            row = np.searchsorted(offsets, starts, "right") - 1
+            size = stops - starts + length - 1
+            text, begin, sizes = data[ranges(starts, size)].tobytes(), (starts - offsets[row]).astype("<i4"), size.astype("<i4")
+            ends, cuts = np.concatenate([[0], np.cumsum(size)]), np.searchsorted(row, np.arange(len(rows) + 1))
+            marks = np.searchsorted(shared, np.arange(len(rows) + 1))
+            packed = [[text[ends[a]:ends[b]] for a, b in zip(cuts, cuts[1:], strict=False)],
+                      *([x[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)]
+                        for x, at in ((begin, cuts), (sizes, cuts), (anchor.astype("<i4"), marks)))]
+            yield pa.RecordBatch.from_arrays([rows.column(0), *(pa.array(x, pa.binary()) for x in packed)],
+                                             ["doc", "pieces", "starts", "sizes", "marks"]).filter(pa.array(np.diff(cuts) > 0))
+
+    moved = _squeezed(texts, "text").join(found.where(F.size("shared") > 0), "doc")
+    ends = reliable_checkpoint(moved.select("doc", "text", "copies", "shared").mapInArrow(
+        ends_of_copies, "doc long, pieces binary, starts binary, sizes binary, marks binary"))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Documents, bytes, and places of the pieces; places of all documents are made distinct by their row."""
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                rows = batch.slice(at, 1024)
+                data = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8)
+                starts, sizes, marks = (_wide(*_numbers(pa.array([[x] for x in rows.column(i).to_pylist()]))) for i in (2, 3, 4))
+                yield rows, data, starts, sizes & (_ROW - 1), marks
 
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
-        """The token with half the rest of a window before or after it: one of them is in every window."""
-        for batch in batches:
-            for at in range(0, len(batch), 4096):
-                rows = batch.slice(at, 4096)
-                marks = [np.frombuffer(x, "<i8") for x in rows.column(3).to_pylist()]
-                yield strings(rows, [np.concatenate([m, m - (half - TOKEN_BYTES)]) for m in marks], half)
+        """An anchor's token with half the rest of a window before or after it; every window has one of the two."""
+        for rows, data, starts, sizes, marks in parts(batches):
+            place = np.concatenate([marks, marks - (half - TOKEN_BYTES)])
+            piece = np.maximum(np.searchsorted(starts, place, "right") - 1, 0)
+            fits = (place >= starts[piece]) & (place + half <= starts[piece] + sizes[piece])
+            place, piece = place[fits], piece[fits]
+            at = (np.cumsum(sizes) - sizes)[piece] + place - starts[piece]
+            token = RangeHash(data)(at, at + half)
+            yield rows.column(0).to_numpy()[place // _ROW], place % _ROW, token, np.zeros(len(token), np.uint64)
 
     known = _places_of(_sort_everywhere(ends, halves, sources=True), known=(_COPY, _SOURCE, _SHARED))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
         """All windows with a half that other documents have too."""
-        for batch in batches:
-            for at in range(0, len(batch), 4096):
-                rows = batch.slice(at, 4096)
-                places = []
-                for start, piece, halves_known in zip(rows.column(1).to_pylist(), rows.column(2), _numbers(rows.column(4)), strict=True):
-                    wanted = np.zeros(len(piece.as_buffer()) - length + 1, bool)
-                    first = halves_known - start - (length - half)
-                    near = (first < len(wanted)) & (halves_known >= start)
-                    first, last = np.maximum(first[near], 0), np.minimum(halves_known[near] - start, len(wanted) - 1)
-                    wanted[ranges(first, last - first + 1)] = True
-                    places.append(np.flatnonzero(wanted))
-                yield strings(rows, places, length)
+        for rows, data, starts, sizes, _ in parts(batches):
+            common = np.append(np.sort(_wide(*_numbers(rows.column(5)))), np.iinfo(np.int64).max)
+            place = ranges(starts, sizes - length + 1)
+            at = ranges(np.cumsum(sizes) - sizes, sizes - length + 1)
+            near = common[np.searchsorted(common, place)] <= place + length - half
+            place, at = place[near], at[near]
+            hashed = RangeHash(data)
+            rest = mix(hashed(at, at + half) * np.uint64(3) + hashed(at + half, at + length))
+            yield rows.column(0).to_numpy()[place // _ROW], place % _ROW, hashed(at, at + length), rest >> np.uint64(32) << np.uint64(32)
 
     single = _places_of(_sort_everywhere(reliable_checkpoint(ends.join(known, "doc")), windows), shared=(_COPY,))
     whole = reliable_checkpoint(
@@ -341,28 +368,29 @@ def remove_repeated(docs: DataFrame, length: int = 50, key: str = "doc_id", text
         .where((F.size("copies") > 0) | (F.size("shared") > 0)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in chunks(batches, "text"):
-            copies, single = (_numbers(rows.column(rows.schema.get_field_index(c))) for c in ("copies", "shared"))
+        for rows, data, offsets in _texts(batches, "_text"):
+            copies, single = (_numbers(rows.column(rows.schema.get_field_index(c))) for c in ("_copies", "_shared"))
+            left = ~(_covered(offsets, *copies, width - 1, length) | _covered(offsets, *single, 0, length))
+            characters = np.flatnonzero((data & 0xC0) != 0x80)
+            whole = left
+            if len(data):
+                whole = np.repeat(np.logical_or.reduceat(left, characters), np.diff(np.append(characters, len(data))))
             out = []
-            for i in range(len(rows)):
-                own = data[offsets[i]:offsets[i + 1]]
-                left = ~(_covered(len(own), copies[i], width - 1, length) | _covered(len(own), single[i], 0, length))
-                kept = own[left].tobytes()
-                characters = np.flatnonzero((own & 0xC0) != 0x80)
-                sizes = np.diff(np.append(characters, len(own)))
-                whole = np.repeat(np.logical_or.reduceat(left, characters), sizes) if len(own) else left
-                out.append((len(own), len(own) - len(kept), len(runs(~left)[0]), hashlib.sha256(kept).hexdigest(),
-                            own[whole].tobytes().decode("utf-8")))
-            numbers = [pa.array(c, pa.int64()) for c in list(zip(*out, strict=True))[:3]]
-            digests, texts = (pa.array(c, pa.string()) for c in list(zip(*out, strict=True))[3:])
+            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+                kept = data[a:b][left[a:b]].tobytes()
+                out.append((b - a, b - a - len(kept), len(runs(~left[a:b])[0]), hashlib.sha256(kept).hexdigest(),
+                            data[a:b][whole[a:b]].tobytes().decode("utf-8")))
+            results = list(zip(*out, strict=True))
             kept_columns = [rows.column(rows.schema.get_field_index(c)) for c in columns]
-            yield pa.RecordBatch.from_arrays([*kept_columns, *numbers, digests, texts], [*columns, *added])
+            yield pa.RecordBatch.from_arrays(
+                [*kept_columns, *(pa.array(c, pa.int64()) for c in results[:3]), *(pa.array(c, pa.string()) for c in results[3:])],
+                [*columns, *added])
 
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
-    kept = docs.drop(*added, "copies", "shared", "doc")
-    columns = kept.columns
-    schema = StructType([*kept.schema.fields, *(StructField(c, LongType()) for c in added[:3]),
+    others = docs.drop(text, *added)
+    columns = others.columns
+    schema = StructType([*others.schema.fields, *(StructField(c, LongType()) for c in added[:3]),
                          *(StructField(c, StringType()) for c in added[3:])])
-    if text != "text":
-        kept = kept.withColumn("text", F.col(text))
-    return _beside(kept.withColumn("doc", F.col(key).cast("long")), whole, "left").mapInArrow(cut, schema)
+    moved = _squeezed(docs.drop(*added).withColumn("_text", F.col(text)).drop(text), "_text")
+    beside = whole.select(F.col("doc").alias("_doc"), F.col("copies").alias("_copies"), F.col("shared").alias("_shared"))
+    return moved.join(beside, F.col(key).cast("long") == F.col("_doc"), "left").drop("_doc").mapInArrow(cut, schema)
