@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from cardsentry.llm.arrays import CHUNK_BYTES, RangeHash, chunks, mix, ranges, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
+DECODED_IDS = 1 << 20
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _WHITE_SPACE = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -279,8 +281,9 @@ def decode_documents(encoded: DataFrame, ranks: bytes, ids: str = "ids", to: str
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256)
+            sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(ids))), 0).to_numpy(zero_copy_only=False)
+            for start, end in text_slices(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), 4 * DECODED_IDS):
+                rows = batch.slice(start, end - start)
                 packed = [x or b"" for x in rows.column(rows.schema.get_field_index(ids)).to_pylist()]
                 text, lengths = decode_ids(np.frombuffer(b"".join(packed), "<u4"), ranks)
                 ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0] + [len(x) // 4 for x in packed])].tolist()

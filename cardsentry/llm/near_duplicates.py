@@ -11,7 +11,6 @@ sets (Ertl, 2021).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 from math import log, log2
 
 import numpy as np
@@ -32,7 +31,12 @@ LOWEST_LEVEL = 32
 # Candidates whose estimated similarity is lower than the threshold by more
 # than this, six standard errors, are not confirmed on their sets.
 ESTIMATE_MARGIN = 0.13
+# Groups up to this size compare all documents that the first links leave apart.
 SMALL_GROUP = 16
+# In larger groups each document tries its likeliest links to every other
+# component, this many from each slice of about so many documents.
+LINKS_TRIED = 8
+GROUP_SLICE = 4096
 # Ids of documents to compare are sent to every task up to this many (64 MB).
 BROADCAST_IDS = 8_000_000
 # Values drawn at a time by each element of sets of at least and below these sizes.
@@ -93,7 +97,7 @@ def registers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
                 seed, owner, far, step = seed[going], owner[going], at[going, -1], step + batch
         todo &= np.isinf(least.reshape(-1, REGISTERS)).any(axis=1)
         reach = np.where(todo, reach * 2, reach)
-    level = np.floor(-np.log2(np.where(np.isinf(least), 1.0, least)) * LEVELS_PER_OCTAVE) + LOWEST_LEVEL
+    level = np.floor(-np.log2(np.clip(least, 1e-30, 1.0)) * LEVELS_PER_OCTAVE) + LOWEST_LEVEL
     return np.clip(level, 0, 255).astype(np.uint8).reshape(-1, REGISTERS)
 
 
@@ -129,31 +133,49 @@ def sketch_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         sketch, "doc long, size long, set_a long, set_b long, registers binary")
 
 
-def _band_groups(sketches: DataFrame, level: int = 0) -> DataFrame:
-    """(``band``, ``doc``) rows; documents of one band agree in all its registers.
-
-    With a ``band`` column already there, the new bands divide the old ones.
-    Each level deals the registers to bands anew.
-    """
-    order = np.random.default_rng(level).permutation(REGISTERS)
-    within = "band" in sketches.columns
-
+def _band_groups(sketches: DataFrame) -> DataFrame:
+    """(``band``, ``doc``) rows; documents of one band agree in all its registers."""
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             if not len(rows):
                 continue
-            values = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(len(rows), -1)
-            values = values[:, order].reshape(len(rows), BANDS, BAND_REGISTERS)
             wide = np.zeros((len(rows), BANDS, 8), np.uint8)
-            wide[:, :, :BAND_REGISTERS] = values
+            wide[:, :, :BAND_REGISTERS] = _registers_of(rows.column(1)).reshape(len(rows), BANDS, BAND_REGISTERS)
             wide[:, :, -1] = np.arange(BANDS)
             names = mix(wide.view(np.uint64)[:, :, 0] + _GOLDEN)
-            if within:
-                names = mix(names ^ rows.column(2).to_numpy().view(np.uint64)[:, None])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names.view(np.int64).ravel()), pa.array(np.repeat(rows.column(0).to_numpy(), BANDS))], ["band", "doc"])
 
-    return sketches.select("doc", "registers", *["band"] * within).mapInArrow(bands, "band long, doc long")
+    return sketches.select("doc", "registers").mapInArrow(bands, "band long, doc long")
+
+
+def _registers_of(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
+
+
+def _likeliest_links(members: pa.Table, outer: pa.Table, least: float) -> pa.Table:
+    """For each outer document, its likeliest links to every other component among the members."""
+    found = []
+    if members.num_rows and outer.num_rows:
+        doc, part, size = (members.column(c).to_numpy() for c in ("doc", "component", "size"))
+        own, own_part, own_size = (outer.column(c).to_numpy() for c in ("doc", "component", "size"))
+        sketch, own_sketch = (_registers_of(t.column("registers")) for t in (members, outer))
+        for i in range(len(own)):
+            near = np.flatnonzero((sketch == own_sketch[i]).sum(axis=1) >= least * REGISTERS)
+            near = near[part[near] != own_part[i]]
+            found.append(np.column_stack([np.full(len(near), i), near]))
+        x, y = np.concatenate(found).T
+        likely = np.concatenate([np.zeros(0), *(
+            likely_similarity(sketch[y[i:i + 8192]], own_sketch[x[i:i + 8192]], size[y[i:i + 8192]], own_size[x[i:i + 8192]])
+            for i in range(0, len(x), 8192))])
+        x, y, likely = x[likely >= least], y[likely >= least], likely[likely >= least]
+        order = np.lexsort((-likely, part[y], x))
+        x, y = x[order], y[order]
+        heads = np.flatnonzero(np.concatenate([[True], (x[1:] != x[:-1]) | (part[y][1:] != part[y][:-1])])[:len(x)])
+        tried = np.arange(len(x)) - np.repeat(heads, np.diff(np.append(heads, len(x)))) < LINKS_TRIED
+        found = [np.column_stack([own[x[tried]], doc[y[tried]]])]
+    pairs = np.concatenate([np.zeros((0, 2), np.int64), *found]).astype(np.int64)
+    return pa.table([pairs.min(axis=1, initial=np.iinfo(np.int64).max), pairs.max(axis=1, initial=np.iinfo(np.int64).min)], ["a", "b"])
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -161,7 +183,7 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: in
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             if len(rows):
-                a, b = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint8).reshape(len(rows), -1) for i in (2, 4))
+                a, b = _registers_of(rows.column(2)), _registers_of(rows.column(4))
                 likely = likely_similarity(a, b, rows.column(3).to_numpy(), rows.column(5).to_numpy())
                 yield rows.select(["a", "b"]).filter(pa.array(likely >= percent / 100 - ESTIMATE_MARGIN))
 
@@ -209,9 +231,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     no shingles and no links; null counts as empty.
 
     Equal sets are one document from the start.  In a group of candidates all
-    are first compared with one of them; only where the links found leave a
-    group apart are further pairs compared, so a group of many near copies
-    never makes all its pairs.
+    are first compared with one of them.  Where the links found leave a group
+    apart, small groups compare all their parts, and in large ones each
+    document outside the largest part tries its likeliest links, so a group
+    of many near copies never makes all its pairs.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     sketches = reliable_checkpoint(sketch_documents(docs, key, text))
@@ -224,33 +247,36 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
               .select("doc", "size", "registers"))
 
     groups = _band_groups(single)
-    hubs = groups.groupBy("band").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    hub = F.min(F.struct(F.xxhash64("band", "doc"), "doc"))["doc"]
+    hubs = groups.groupBy("band").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1")
     groups = reliable_checkpoint(groups.join(hubs, "band"))
-    pairs = reliable_checkpoint(groups.where("doc <> hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct())
+    pairs = reliable_checkpoint(
+        groups.where("doc <> hub").select(F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b")).distinct())
     links = reliable_checkpoint(_confirm(pairs, single, texts, percent))
-    groups = groups.select("band", "doc")
-    for level in count(1):
-        reached = reliable_checkpoint(components(links))
-        placed = groups.join(reached.withColumnRenamed("node", "doc"), "doc", "left").select(
-            "band", "doc", F.coalesce("component", "doc").alias("component"))
-        parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        largest = F.max(F.struct("n", "component"))
-        apart = (parts.groupBy("band").agg(largest["component"].alias("main"), (F.sum("n") - largest["n"]).alias("others"))
-                 .where("others > 0"))
-        split = reliable_checkpoint(placed.join(apart, "band"))
-        few = split.where(F.col("others") <= SMALL_GROUP)
-        outer = few.where("component <> main").select("band", F.col("doc").alias("x"), F.col("component").alias("of_x"))
-        crossing = (few.join(outer, "band").where("component <> of_x and (component = main or doc < x)")
-                    .select(F.least("doc", "x").alias("a"), F.greatest("doc", "x").alias("b")).distinct()
-                    .join(pairs, ["a", "b"], "left_anti"))
-        crossing = reliable_checkpoint(crossing)
-        links = reliable_checkpoint(links.unionByName(_confirm(crossing, single, texts, percent)))
-        many = split.where(F.col("others") > SMALL_GROUP).select("band", "doc")
-        if many.isEmpty():
-            break
-        pairs = reliable_checkpoint(pairs.unionByName(crossing))
-        finer = _band_groups(single.join(many, "doc"), level)
-        groups = reliable_checkpoint(finer.join(finer.groupBy("band").count().where("count > 1"), "band", "left_semi"))
+
+    reached = reliable_checkpoint(components(links)).withColumnRenamed("node", "doc")
+    placed = groups.join(reached, "doc", "left").select("band", "n", "doc", F.coalesce("component", "doc").alias("component"))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("members"))
+    main = F.max(F.struct("members", "component"))["component"]
+    apart = parts.groupBy("band").agg(main.alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    split = reliable_checkpoint(placed.join(apart, "band"))
+    few = split.where(F.col("n") <= SMALL_GROUP)
+    other = few.select("band", F.col("doc").alias("x"), F.col("component").alias("of_x"))
+    crossing = few.join(other, "band").where("doc < x and component <> of_x").select(F.col("doc").alias("a"), F.col("x").alias("b"))
+
+    slices = F.floor(F.col("n") / GROUP_SLICE)
+    many = split.where(F.col("n") > SMALL_GROUP).join(single, "doc")
+    members = many.withColumn("slice", F.pmod(F.xxhash64("doc"), slices + 1))
+    outer = many.where("component <> main").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), slices)))
+    outer = outer.select(*(F.col(c).alias(c) for c in outer.columns))
+    least = percent / 100 - ESTIMATE_MARGIN
+
+    def compare(members: pa.Table, outer: pa.Table) -> pa.Table:
+        return _likeliest_links(members, outer, least)
+
+    likeliest = members.groupBy("band", "slice").cogroup(outer.groupBy("band", "slice")).applyInArrow(compare, "a long, b long")
+    untried = crossing.unionByName(likeliest).distinct().join(pairs, ["a", "b"], "left_anti")
+    links = links.unionByName(_confirm(reliable_checkpoint(untried), single, texts, percent))
     reached = components(links).withColumnRenamed("node", "first")
     return (member.join(reached, "first", "left")
             .select(F.col("doc").alias(key), F.col("size").alias("n_shingles"),
