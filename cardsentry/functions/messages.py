@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.functions.dates import message_event_time
-from cardsentry.functions.text import double_text
+from cardsentry.functions.text import double_text, read_number
 from cardsentry.schemas import ALERT_COLUMNS, TRANSACTION_COLUMNS
 
 MESSAGE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TRANSACTION_COLUMNS])
@@ -27,7 +27,9 @@ def payload_text(value: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is a well-formed JSON object (null for anything else)."""
-    return F.json_object_keys(text).isNotNull()
+    # The parser stops after the first value; in an array, anything behind it shows.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def parse_message(text: Column) -> Column:
@@ -37,7 +39,7 @@ def parse_message(text: Column) -> Column:
 
 
 def _double(text: Column) -> Column:
-    return text.try_cast("double")
+    return read_number(text, "double")
 
 
 def decode_columns(field) -> list[Column]:

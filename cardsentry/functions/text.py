@@ -21,15 +21,27 @@ def _col(c) -> Column:
 def double_text(c) -> Column:
     """Plain shortest decimal text of a double column (null stays null).
 
-    The exponent form is rewritten through an exact decimal of the same
-    digits, with trailing zeros dropped and ``.0`` kept for whole numbers.
-    Magnitudes beyond the decimal's range keep the exponent form.
+    The exponent form's digits are shifted as text, so no digit is lost at
+    any magnitude.
     """
     s = _col(c).cast("string")
-    exact = s.try_cast(T.DecimalType(38, 20)).cast("string")
-    stripped = F.regexp_replace(exact, "0+$", "")
-    plain = F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
-    return F.when(s.contains("E") & plain.isNotNull(), plain).otherwise(s)
+    form = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, whole, after, power = (F.regexp_extract(s, form, i) for i in range(1, 5))
+    after = F.when(after == "0", "").otherwise(after)
+    power = power.try_cast("int")
+    digits = F.concat(whole, after)
+    padded = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(s.rlike(form), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(s)
+
+
+def read_number(c, type_name: str) -> Column:
+    """A number written in decimal digits, null for any other text (``x``, ``12d``, ``0x1p3``)."""
+    text = _col(c)
+    decimal = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+    return F.when(text.rlike(decimal), text.try_cast(type_name))
 
 
 def number_text(c, data_type: T.DataType) -> Column:

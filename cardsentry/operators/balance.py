@@ -38,6 +38,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,9 +69,7 @@ def sparse_entries(positions: Column, numbers: Column, numeric_start: int,
 
 def dense_array(indices: Column, values: Column, width: int) -> Column:
     """The full-width vector as an array of doubles."""
-    entries = F.map_from_arrays(indices, values)
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                       lambda i: F.coalesce(F.try_element_at(entries, i), F.lit(0.0)))
+    return vector_to_array(_sparse_vector(F.lit(width), indices, values))
 
 
 @F.udf(VectorUDT())

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators.joins import join_dimension
+from cardsentry.session import reliable_checkpoint
 
 _PID = "__pid"
 _POS = "__pos"
@@ -41,7 +42,10 @@ def dense_index(df: DataFrame, group_cols: list[str], order: list[Column],
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + list(order)
-    tagged = (df.repartitionByRange(n, *keys)
+    # Written once: range boundaries are sampled anew whenever the sort runs
+    # again, and counts and rows must see the same ones.
+    tagged = reliable_checkpoint(
+              df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK))))

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.functions.text import read_number
 from cardsentry.operators.joins import DEFAULT_PLAN, JoinPlan, join_dimension
 from cardsentry.schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from cardsentry.session import reliable_checkpoint
@@ -32,8 +33,9 @@ from cardsentry.session import reliable_checkpoint
 # One field: optional spaces and a quoted run (with "" as an escaped quote),
 # or any run of non-comma characters.  Every match starts with its comma, so
 # the line is prefixed with one; this keeps empty fields in place.
-FIELD_PATTERN = r',( *"(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED = r'^ *"((?:[^"]|"")*)"'
+# Possessive runs keep the match free of recursion, however long a field is.
+FIELD_PATTERN = r',( *"[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
+_QUOTED = r'^ *"([^"]*+(?:""[^"]*+)*+)"'
 
 
 def split_fields(line) -> Column:
@@ -69,7 +71,7 @@ def _nullif_empty(c: Column) -> Column:
 
 
 def _number(c: Column, type_name: str) -> Column:
-    return F.trim(c).try_cast(type_name)
+    return read_number(F.trim(c), type_name)
 
 
 def scan_by_position(lines: DataFrame, plan: JoinPlan = DEFAULT_PLAN) -> DataFrame:

@@ -1,4 +1,6 @@
-from cardsentry.sources.csv_lines import scan_by_header, scan_by_position
+from pyspark.sql import functions as F
+
+from cardsentry.sources.csv_lines import scan_by_header, scan_by_position, split_fields, unquote
 
 HEADER = "cc_num,first,last,trans_num,trans_date,trans_time,unix_time,category,merchant,amt,merch_lat,merch_long,is_fraud"
 SWAPPED = "trans_num,cc_num,first,last,trans_date,trans_time,unix_time,category,merchant,amt,merch_lat,merch_long,is_fraud"
@@ -40,3 +42,10 @@ def test_header_binding_law(spark):
     assert sorted(standard.collect()) == sorted(swapped.collect())
     row = standard.where("cc_num = '4002'").first()
     assert row.trans_time is None and row.is_fraud == "1"
+
+
+def test_long_quoted_fields_are_read_whole(spark):
+    long, doubled = "x," * 100_000, '""' * 100_000
+    line = spark.createDataFrame([(f'1,"{long}","{doubled}",2',)], "line string")
+    values = line.select(F.transform(split_fields("line"), unquote)).first()[0]
+    assert values == ["1", long, '"' * 100_000, "2"]

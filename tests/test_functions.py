@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.dates import age_years, birth_date, event_time, message_event_time
 from cardsentry.functions.geo import distance_km
 from cardsentry.functions.messages import decode_messages, encode_transactions
-from cardsentry.functions.text import double_text
+from cardsentry.functions.text import double_text, read_number
 from cardsentry.schemas import TRANSACTION_SCHEMA
 
 
@@ -122,3 +122,15 @@ def test_alert_json_leaves_out_nulls(spark):
     assert value == {"cc_num": "4001", "trans_num": "t1", "trans_time": "2024-07-01T00:10:45.000Z",
                      "category": "travel", "amt": 12.5, "distance": 3.0, "is_fraud": 1.0,
                      "merch_location": {"lon": 2.0}}
+
+
+def test_double_text_reads_back_at_every_magnitude(spark):
+    values = [1.2345678901234568e-05, 1.23e-22, 5e-324, 1e18, 1.7976931348623157e308, -2.5e7, 12345678.9, 0.0, 250.0]
+    texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(double_text("v")).collect()]
+    assert [float(t) for t in texts] == values
+    assert not any("E" in t for t in texts)
+
+
+def test_only_decimal_text_is_a_number(spark):
+    rows = spark.createDataFrame([(t,) for t in ("12", " 1.5 ", "1e3", "12d", "12f", "0x1p3", "x", "")], "t string")
+    assert [r[0] for r in rows.select(read_number("t", "double")).collect()] == [12, 1.5, 1000, None, None, None, None, None]
