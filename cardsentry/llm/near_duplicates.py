@@ -33,10 +33,12 @@ LOWEST_LEVEL = 32
 ESTIMATE_MARGIN = 0.13
 # Groups up to this size compare all documents that the first links leave apart.
 SMALL_GROUP = 16
-# In larger groups each document tries its likeliest links to every other
-# component, this many from each slice of about so many documents.
-LINKS_TRIED = 8
-GROUP_SLICE = 4096
+# In larger groups each document first tries this many of its likeliest links
+# to every other component in a block; then all that still cross components.
+LIKELIEST = 8
+GROUP_BLOCK = 2048
+# Outer documents of a block whose links are estimated together.
+OUTER_BATCH = 64
 # Ids of documents to compare are sent to every task up to this many (64 MB).
 BROADCAST_IDS = 8_000_000
 # Values drawn at a time by each element of sets of at least and below these sizes.
@@ -153,29 +155,67 @@ def _registers_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
 
 
-def _likeliest_links(members: pa.Table, outer: pa.Table, least: float) -> pa.Table:
-    """For each outer document, its likeliest links to every other component among the members."""
-    found = []
-    if members.num_rows and outer.num_rows:
-        doc, part, size = (members.column(c).to_numpy() for c in ("doc", "component", "size"))
-        own, own_part, own_size = (outer.column(c).to_numpy() for c in ("doc", "component", "size"))
-        sketch, own_sketch = (_registers_of(t.column("registers")) for t in (members, outer))
-        for i in range(len(own)):
-            near = np.flatnonzero((sketch == own_sketch[i]).sum(axis=1) >= least * REGISTERS)
-            near = near[part[near] != own_part[i]]
-            found.append(np.column_stack([np.full(len(near), i), near]))
-        x, y = np.concatenate(found).T
+def _likely_links(members: pa.Table, outer: pa.Table, least: float, most: int | None) -> pa.Table:
+    """Likely links from outer documents to members of other components.
+
+    With ``most``, each outer document gets only its so many likeliest links
+    to each component; without, all that are estimated at ``least`` or more.
+    """
+    found = [np.zeros((0, 2), np.int64)]
+    doc, part, size = (members.column(c).to_numpy() for c in ("doc", "component", "size"))
+    own, own_part, own_size = (outer.column(c).to_numpy() for c in ("doc", "component", "size"))
+    sketch, own_sketch = (_registers_of(t.column("registers")) for t in (members, outer))
+    for start in range(0, len(own) if len(doc) else 0, OUTER_BATCH):
+        near = [np.flatnonzero(((sketch == own_sketch[i]).sum(axis=1) >= least * REGISTERS) & (part != own_part[i]))
+                for i in range(start, min(start + OUTER_BATCH, len(own)))]
+        x, y = np.repeat(np.arange(start, start + len(near)), [len(n) for n in near]), np.concatenate(near)
         likely = np.concatenate([np.zeros(0), *(
             likely_similarity(sketch[y[i:i + 8192]], own_sketch[x[i:i + 8192]], size[y[i:i + 8192]], own_size[x[i:i + 8192]])
             for i in range(0, len(x), 8192))])
         x, y, likely = x[likely >= least], y[likely >= least], likely[likely >= least]
-        order = np.lexsort((-likely, part[y], x))
-        x, y = x[order], y[order]
-        heads = np.flatnonzero(np.concatenate([[True], (x[1:] != x[:-1]) | (part[y][1:] != part[y][:-1])])[:len(x)])
-        tried = np.arange(len(x)) - np.repeat(heads, np.diff(np.append(heads, len(x)))) < LINKS_TRIED
-        found = [np.column_stack([own[x[tried]], doc[y[tried]]])]
-    pairs = np.concatenate([np.zeros((0, 2), np.int64), *found]).astype(np.int64)
-    return pa.table([pairs.min(axis=1, initial=np.iinfo(np.int64).max), pairs.max(axis=1, initial=np.iinfo(np.int64).min)], ["a", "b"])
+        if most is not None:
+            order = np.lexsort((-likely, part[y], x))
+            x, y = x[order], y[order]
+            heads = np.flatnonzero(np.concatenate([[True], (x[1:] != x[:-1]) | (part[y][1:] != part[y][:-1])])[:len(x)])
+            first = np.arange(len(x)) - np.repeat(heads, np.diff(np.append(heads, len(x)))) < most
+            x, y = x[first], y[first]
+        found.append(np.column_stack([own[x], doc[y]]))
+    pairs = np.sort(np.concatenate(found).astype(np.int64), axis=1)
+    return pa.table([pairs[:, 0], pairs[:, 1]], ["a", "b"])
+
+
+def _crossing_pairs(groups: DataFrame, links: DataFrame, single: DataFrame, least: float, most: int | None) -> DataFrame:
+    """Candidates (``a``, ``b``) of one group that the links leave in different components.
+
+    Small groups give all of them.  Larger ones are compared in blocks of
+    documents outside the largest component against blocks of all members.
+    """
+    reached = reliable_checkpoint(components(links)).withColumnRenamed("node", "doc")
+    placed = groups.join(reached, "doc", "left").select("band", "n", "doc", F.coalesce("component", "doc").alias("component"))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("members"))
+    main = F.max(F.struct("members", "component"))
+    apart = parts.groupBy("band").agg(main.alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    split = reliable_checkpoint(placed.join(apart, "band"))
+    few = split.where(F.col("n") <= SMALL_GROUP)
+    other = few.select("band", F.col("doc").alias("x"), F.col("component").alias("of_x"))
+    crossing = few.join(other, "band").where("doc < x and component <> of_x").select(F.col("doc").alias("a"), F.col("x").alias("b"))
+
+    many = split.where(F.col("n") > SMALL_GROUP).join(single, "doc")
+    blocks, outer_blocks = F.floor(F.col("n") / GROUP_BLOCK), F.floor((F.col("n") - F.col("main.members")) / GROUP_BLOCK)
+    place = F.xxhash64("doc")
+    block = ["band", "block", "outer_block"]
+    members = (many.withColumn("block", F.pmod(place, blocks + 1))
+               .withColumn("outer_block", F.explode(F.sequence(F.lit(0).cast("long"), outer_blocks))))
+    outer = (many.where("component <> main.component").withColumn("outer_block", F.pmod(place, outer_blocks + 1))
+             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks))))
+    columns = [*block, "doc", "component", "size", "registers"]
+    members, outer = members.select(*columns), outer.select(*(F.col(c).alias(c) for c in columns))
+
+    def compare(members: pa.Table, outer: pa.Table) -> pa.Table:
+        return _likely_links(members, outer, least, most)
+
+    likely = members.groupBy(*block).cogroup(outer.groupBy(*block)).applyInArrow(compare, "a long, b long")
+    return crossing.unionByName(likely).distinct()
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -232,9 +272,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
 
     Equal sets are one document from the start.  In a group of candidates all
     are first compared with one of them.  Where the links found leave a group
-    apart, small groups compare all their parts, and in large ones each
-    document outside the largest part tries its likeliest links, so a group
-    of many near copies never makes all its pairs.
+    apart, its documents try their likeliest links to the other parts, and
+    then every candidate that still crosses parts, so no link between groups
+    is left out, while a group of many near copies never makes all its pairs.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     sketches = reliable_checkpoint(sketch_documents(docs, key, text))
@@ -254,29 +294,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
         groups.where("doc <> hub").select(F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b")).distinct())
     links = reliable_checkpoint(_confirm(pairs, single, texts, percent))
 
-    reached = reliable_checkpoint(components(links)).withColumnRenamed("node", "doc")
-    placed = groups.join(reached, "doc", "left").select("band", "n", "doc", F.coalesce("component", "doc").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("members"))
-    main = F.max(F.struct("members", "component"))["component"]
-    apart = parts.groupBy("band").agg(main.alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    split = reliable_checkpoint(placed.join(apart, "band"))
-    few = split.where(F.col("n") <= SMALL_GROUP)
-    other = few.select("band", F.col("doc").alias("x"), F.col("component").alias("of_x"))
-    crossing = few.join(other, "band").where("doc < x and component <> of_x").select(F.col("doc").alias("a"), F.col("x").alias("b"))
-
-    slices = F.floor(F.col("n") / GROUP_SLICE)
-    many = split.where(F.col("n") > SMALL_GROUP).join(single, "doc")
-    members = many.withColumn("slice", F.pmod(F.xxhash64("doc"), slices + 1))
-    outer = many.where("component <> main").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), slices)))
-    outer = outer.select(*(F.col(c).alias(c) for c in outer.columns))
     least = percent / 100 - ESTIMATE_MARGIN
-
-    def compare(members: pa.Table, outer: pa.Table) -> pa.Table:
-        return _likeliest_links(members, outer, least)
-
-    likeliest = members.groupBy("band", "slice").cogroup(outer.groupBy("band", "slice")).applyInArrow(compare, "a long, b long")
-    untried = crossing.unionByName(likeliest).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(_confirm(reliable_checkpoint(untried), single, texts, percent))
+    for most in (LIKELIEST, None):
+        untried = reliable_checkpoint(
+            _crossing_pairs(groups, links, single, least, most).join(pairs, ["a", "b"], "left_anti"))
+        links = reliable_checkpoint(links.unionByName(_confirm(untried, single, texts, percent)))
+        pairs = pairs.unionByName(untried)
     reached = components(links).withColumnRenamed("node", "first")
     return (member.join(reached, "first", "left")
             .select(F.col("doc").alias(key), F.col("size").alias("n_shingles"),

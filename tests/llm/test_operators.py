@@ -69,13 +69,38 @@ def test_near_duplicates_match_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_likeliest_links_join_outer_documents(spark):
+def test_likely_links_join_outer_documents(spark):
     hashes = arrays.mix(np.arange(1, 1001, dtype=np.uint64))
     sets = [hashes[:500], hashes[20:500], hashes[600:]]
     sketches = near_duplicates.registers(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
     table = pa.table({"doc": [1, 2, 3], "component": [1, 2, 3], "size": [len(s) for s in sets],
                       "registers": [r.tobytes() for r in sketches]})
-    assert near_duplicates._likeliest_links(table.slice(0, 1), table.slice(1), 0.72).to_pylist() == [{"a": 1, "b": 2}]
+    for most in (1, None):
+        assert near_duplicates._likely_links(table.slice(0, 1), table.slice(1), 0.72, most).to_pylist() == [{"a": 1, "b": 2}]
+
+
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    """With one likeliest link a block, the rest is found by the exhaustive pass."""
+    monkeypatch.setattr(near_duplicates, "SMALL_GROUP", 2)
+    monkeypatch.setattr(near_duplicates, "LIKELIEST", 1)
+    monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", 8)
+    random.seed(9)
+    start = [str(random.random()) for _ in range(200)]
+    rows, sets = [], []
+    for i in range(60):
+        text = list(start)
+        for at in random.sample(range(200), random.choice((1, 2, 3, 4, 5))):
+            text[at] = f"new{i}-{at}"
+        rows.append((i, " ".join(text)))
+        sets.append({tuple(text[k:k + 5]) for k in range(196)})
+    group = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
 
 
 def test_ids_equal_the_encoders_and_decode_back(docs, ranks):
