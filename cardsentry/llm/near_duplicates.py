@@ -184,14 +184,13 @@ def _likely_links(members: pa.Table, outer: pa.Table, least: float, most: int |
     return pa.table([pairs[:, 0], pairs[:, 1]], ["a", "b"])
 
 
-def _crossing_pairs(groups: DataFrame, links: DataFrame, single: DataFrame, least: float, most: int | None) -> DataFrame:
-    """Candidates (``a``, ``b``) of one group that the links leave in different components.
+def _crossing_pairs(groups: DataFrame, reached: DataFrame, single: DataFrame, least: float, most: int | None) -> DataFrame:
+    """Candidates (``a``, ``b``) of one group that lie in different components.
 
     Small groups give all of them.  Larger ones are compared in blocks of
     documents outside the largest component against blocks of all members.
     """
-    reached = reliable_checkpoint(components(links)).withColumnRenamed("node", "doc")
-    placed = groups.join(reached, "doc", "left").select("band", "n", "doc", F.coalesce("component", "doc").alias("component"))
+    placed = groups.join(reached.withColumnRenamed("node", "doc"), "doc", "left").select("band", "n", "doc", F.coalesce("component", "doc").alias("component"))
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("members"))
     main = F.max(F.struct("members", "component"))
     apart = parts.groupBy("band").agg(main.alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
@@ -292,15 +291,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     groups = reliable_checkpoint(groups.join(hubs, "band"))
     pairs = reliable_checkpoint(
         groups.where("doc <> hub").select(F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b")).distinct())
-    links = reliable_checkpoint(_confirm(pairs, single, texts, percent))
+    reached = reliable_checkpoint(components(_confirm(pairs, single, texts, percent)))
 
     least = percent / 100 - ESTIMATE_MARGIN
     for most in (LIKELIEST, None):
         untried = reliable_checkpoint(
-            _crossing_pairs(groups, links, single, least, most).join(pairs, ["a", "b"], "left_anti"))
-        links = reliable_checkpoint(links.unionByName(_confirm(untried, single, texts, percent)))
+            _crossing_pairs(groups, reached, single, least, most).join(pairs, ["a", "b"], "left_anti"))
+        if untried.isEmpty():
+            continue
         pairs = pairs.unionByName(untried)
-    reached = components(links).withColumnRenamed("node", "first")
+        known = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        reached = reliable_checkpoint(components(known.unionByName(_confirm(untried, single, texts, percent))))
+    reached = reached.withColumnRenamed("node", "first")
     return (member.join(reached, "first", "left")
             .select(F.col("doc").alias(key), F.col("size").alias("n_shingles"),
                     F.coalesce("component", "first").alias("component_id"))
