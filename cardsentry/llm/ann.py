@@ -133,14 +133,14 @@ def search_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, beam:
     Both tables have ``id`` and ``vector``.  A row never answers its own id.
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score`` in double
     precision; ties go to the smaller id.  Vectors that are null, empty, all
-    zero or hold null or non-finite components take no part, and vectors of
-    different lengths do not meet.  Tables of no more rows than ``beam`` are
+    zero or hold null or non-finite components take no part, nor do rows
+    without an id; vectors of different lengths do not meet.  Tables of no more rows than ``beam`` are
     searched whole.
     """
     def taking_part(df: DataFrame) -> DataFrame:
         vector = F.col("vector").cast("array<double>")
         return (df.select(F.col("id").cast("long").alias("id"), vector.alias("vector"))
-                .where(usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)))
+                .where(F.col("id").isNotNull() & usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)))
 
     least = Window.partitionBy("vector").orderBy("id")
     members = taking_part(vectors).withColumn("n", F.dense_rank().over(least)).where(F.col("n") <= k + 1)

@@ -267,7 +267,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     Returns one row per document: the key (whole numbers without repeats),
     ``n_shingles``, ``component_id`` (the smallest key it can reach over
     links) and ``kept`` (whether that is its own).  Texts without words have
-    no shingles and no links; null counts as empty.
+    no shingles and no links; null counts as empty.  A row without a key is
+    compared with equal sets only, and has no component if there are none.
+    Different texts under one key may come into one group.
 
     Equal sets are one document from the start.  In a group of candidates all
     are first compared with one of them.  Where the links found leave a group
@@ -306,4 +308,4 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     return (member.join(reached, "first", "left")
             .select(F.col("doc").alias(key), F.col("size").alias("n_shingles"),
                     F.coalesce("component", "first").alias("component_id"))
-            .withColumn("kept", F.col(key) == F.col("component_id")))
+            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))

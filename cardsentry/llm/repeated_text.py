@@ -288,12 +288,12 @@ def remove_repeated(docs: DataFrame, length: int = 50, key: str = "doc_id", text
     never cross documents.  Replaces the text of ``docs`` by ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` of the bytes
     left, and ``kept_text``, in which a character cut in half is kept whole.
-    Keys are whole numbers; documents with equal keys are not compared with
-    each other.  A null text counts as empty.
+    Keys are whole numbers.  Repeated rows are not compared with each other,
+    but different texts need different keys; those without a key stay whole.  A null text counts as empty.
     """
     width = length - TOKEN_BYTES + 1
     half = TOKEN_BYTES + (length - TOKEN_BYTES) // 2
-    texts = docs.withColumns({"doc": F.col(key).cast("long"), "_text": F.col(text)}).select("doc", F.col("_text").alias("text"))
+    texts = docs.withColumns({"doc": F.col(key).cast("long"), "_text": F.col(text)}).select("doc", F.col("_text").alias("text")).where("doc is not null")
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
         for rows, data, offsets in chunks(batches, "text"):

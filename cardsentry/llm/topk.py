@@ -75,8 +75,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_block: in
     Both tables have ``id`` and ``vector`` (whole numbers, for exact sums).
     A row never answers its own id.  Returns ``query_id``, ``rank`` (from 1),
     ``id`` and ``score``; ties go to the smaller id.  Vectors that are null,
-    empty or hold null or non-finite components take no part, and vectors of
-    different lengths do not meet.  Fewer than k rows are returned when there
+    empty or hold null or non-finite components take no part, nor do rows
+    without an id; vectors of different lengths do not meet.  Fewer than k rows are returned when there
     are no more.
     """
     blocks = pack_vectors(vectors.where(usable(F.col("vector"))), rows_per_block)

@@ -21,8 +21,9 @@ def pack_vectors(vectors: DataFrame, rows_per_block: int) -> DataFrame:
 
     Returns ``block``, ``width`` (a block's vectors are of one length),
     ``ids`` and ``matrix``, both binary.  Of rows with one id and one length,
-    that with the smallest vector counts.
+    that with the smallest vector counts; rows without an id are left out.
     """
+    vectors = vectors.where("id is not null")
     blocks = vectors.count() // rows_per_block + 1
     dealt = vectors.select(
         F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.size("vector").cast("long").alias("width"),

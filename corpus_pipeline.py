@@ -37,9 +37,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs, NEAR_DUPLICATE_PERCENT).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document, that with the smallest id, of each group of near duplicates.
+
+    Rows that share an id go only if none of them is to stay; those without one stay.
+    """
+    found = near_duplicates.near_duplicates(docs, NEAR_DUPLICATE_PERCENT)
+    dropped = found.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
+    return docs.join(dropped, "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -194,6 +194,23 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("<p></p>") == ""
 
 
+def test_rows_without_a_key_stay(spark, ranks):
+    text = " ".join(WORDS * 3)
+    table = spark.createDataFrame([(None, text), (None, None), (1, text), (2, text), (2, text), (3, "other words")],
+                                  "doc_id long, text string")
+    groups = near_duplicates.near_duplicates(table).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in groups) == [
+        (0, 0, True), (0, 1, False), (1, 1, True), (2, 1, False), (2, 1, False), (3, 3, True)]
+    cut = repeated_text.remove_repeated(table)
+    assert sorted((r.doc_id or 0, r.n_removed) for r in cut.collect()) == [
+        (0, 0), (0, 0), (1, 0), (2, len(text)), (2, len(text)), (3, 0)]
+    for result in (packing.pack_documents(table, ranks, 128), bpe.encode_documents(table, ranks), sharding.shard_documents(table, 4)):
+        assert result.count() == 6
+    points = spark.createDataFrame([(None, [1.0, 2.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [2.0, 1.0])], "id long, vector array<double>")
+    for search in (topk.top_k, ann.search_neighbours):
+        assert sorted((r.query_id, r.id) for r in search(points, points, 5).collect()) == [(1, 2), (2, 1)]
+
+
 def test_empty_tables_give_empty_results(spark, ranks):
     none = spark.createDataFrame([], DOCS)
     for result in (repeated_text.remove_repeated(none), near_duplicates.near_duplicates(none), bpe.encode_documents(none, ranks),
