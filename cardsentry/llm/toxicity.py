@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cardsentry.llm.arrays import RangeHash, chunks, distinct, lower, mix, words
+from cardsentry.session import reliable_checkpoint
 
 HASH_BITS = 20
 STEM_BYTES = (4, 5)
+# Slices in which the features of the labelled sample come to the driver.
+FETCHES = 16
 
 
 def gram_features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -94,10 +97,11 @@ def fit_toxicity(texts: DataFrame) -> ToxicityModel:
             packed = [values[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
             yield pa.record_batch([rows.column(1), pa.array(packed, pa.binary())], ["label", "features"])
 
-    rows = texts.select("text", "label").mapInArrow(features, "label int, features binary").collect()
-    rows.sort(key=lambda r: (bytes(r.features), r.label))
-    return fit_ftrl([np.frombuffer(r.features, np.int32) for r in rows],
-                    np.array([r.label for r in rows], np.int64))
+    found = texts.select("text", "label").mapInArrow(features, "label int, features binary")
+    # Fetched in slices, so the driver never holds the sample more than once.
+    slices = reliable_checkpoint(found.repartition(FETCHES)).toLocalIterator()
+    rows = sorted((bytes(r.features), r.label) for r in slices)
+    return fit_ftrl([np.frombuffer(f, np.int32) for f, _ in rows], np.array([label for _, label in rows], np.int64))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to: str = "score") -> DataFrame:
