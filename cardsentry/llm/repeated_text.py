@@ -303,14 +303,18 @@ def remove_repeated(docs: DataFrame, length: int = 50, key: str = "doc_id", text
     found = reliable_checkpoint(_places_of(_sort_everywhere(texts, anchored), copies=(_COPY,), shared=(_SHARED,)))
 
     def ends_of_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The parts of each text with windows around shared anchors that are not all copies."""
+        """The parts of each text with windows around shared anchors, but for windows that hold a copy's token.
+
+        Those are known to stand in an earlier document as they are.  A window
+        across two copies may not, even if they cover all its bytes: it can be
+        the first of its kind, which later documents repeat.
+        """
         for rows, data, offsets in _texts(batches, "text"):
             shared, anchor = _numbers(rows.column(3))
-            left = np.concatenate([[0], np.cumsum(~_covered(offsets, *_numbers(rows.column(2)), width - 1, length))])
             wanted = np.zeros(len(data) + 1, bool)
             first = np.maximum(anchor - (width - 1), 0) + offsets[shared]
             wanted[ranges(first, np.minimum(anchor + offsets[shared], offsets[shared + 1] - length) - first + 1)] = True
-            wanted[:len(data) - length + 1] &= left[length:] > left[:len(left) - length]
+            wanted[:-1] &= ~_covered(offsets, *_numbers(rows.column(2)), width - 1, 1)
             starts, stops = runs(wanted)
             row = np.searchsorted(offsets, starts, "right") - 1
             size = stops - starts + length - 1

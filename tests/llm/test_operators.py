@@ -37,9 +37,9 @@ def ranks():
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def test_repeated_passages_match_brute_force(docs):
+def bytes_repeated(texts):
+    """How many bytes of each text lie in 50-byte strings of texts with smaller keys."""
     first, expected = {}, {}
-    texts = {i: (text or "").encode() for i, text, *_ in made_up_texts()}
     for i, text in texts.items():
         for at in range(len(text) - 49):
             first.setdefault(text[at:at + 50], i)
@@ -49,11 +49,28 @@ def test_repeated_passages_match_brute_force(docs):
             if first[text[at:at + 50]] < i:
                 gone[at:at + 50] = b"\1" * 50
         expected[i] = sum(gone)
+    return expected
+
+
+def test_repeated_passages_match_brute_force(docs):
+    expected = bytes_repeated({i: (text or "").encode() for i, text, *_ in made_up_texts()})
     found = repeated_text.remove_repeated(docs, 50)
     assert {r.doc_id: r.n_removed for r in found.collect()} == expected
     assert {"lang", "doc", "kept_text"} <= set(found.columns)
 
 
+def test_passages_across_two_copies_are_found_again(spark):
+    """The third text of each four is all copies, yet the fourth repeats a string that begins there."""
+    random.seed(11)
+    texts = []
+    for shared in (20, 30, 40, 45, 49) * 12:
+        before, phrase, after, other = ("".join(random.choices("abcdefghijklmnopqrstuvwxyz ", k=n)) for n in (150, shared, 150, 80))
+        quoted = before[-random.randint(1, 50 - shared):] + phrase + after
+        texts += [before + phrase, phrase + after, before + phrase + after, other + quoted]
+    found = repeated_text.remove_repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 50)
+    assert {r.doc_id: r.n_removed for r in found.collect()} == bytes_repeated({i: text.encode() for i, text in enumerate(texts)})
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {}
     for i, text, *_ in made_up_texts():
