@@ -33,11 +33,16 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements, and words of class, id or role, that mark what is not the page's own text.
+# "with-sidebar" or "comments-open" only tell what an element has beside its text.
 _ASIDE = frozenset("nav footer aside form button select menu dialog header".split())
 _ASIDE_WORD = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|"""
-    r"""cookies?|disqus|footer|menu|modal|nav(?:bar|igation)?|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|"""
-    r"""share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.I)
+    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!with-)(?<!without-)(?<!has-)(?<!no-)"""
+    r"""(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav(?:bar|igation)?|"""
+    r"""newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"""
+    r"""(?![a-z]|-(?:open|closed|enabled|disabled)(?![a-z]))""", re.I)
+
+# Asides that hold articles of their own: comments, and teasers of other pages.
+_OTHER_ARTICLES = re.compile(r"(?<![a-z])(?:comments?|disqus|related|repl(?:y|ies))(?![a-z])", re.I)
 
 
 def page_lines(html: str) -> list[tuple[str, bool, bool]]:
@@ -50,7 +55,8 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
     linked = 0
     link = False
     skipped, depth = "", 0
-    article, seen = 0, False
+    article, seen, article_seen = 0, False, False
+    wrapper = False
 
     def close() -> None:
         nonlocal linked
@@ -73,19 +79,21 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
         ends = bool(found["end"] or found["end2"])
         body = tag in ("article", "main")
         if skipped:
-            if body and not ends and not seen:
-                skipped, depth = "", 0  # an aside before the article that was never closed
+            if body and not ends and (not seen or wrapper and tag == "article" and not article_seen):
+                skipped, depth = "", 0  # an aside that was never closed, or no aside but what the article lies in
             else:
                 if tag == skipped:
                     depth += -1 if ends else 1
                     skipped = skipped if depth else ""
                 continue
         attributes = found["attributes"] or ""
-        aside = tag in _ASIDE and not (tag == "header" and article) or "=" in attributes and _ASIDE_WORD.search(attributes)
+        aside = (tag in _ASIDE and not (tag == "header" and article)
+                 or not body and "=" in attributes and _ASIDE_WORD.search(attributes))
         if not ends and aside and tag not in _VOID and tag not in ("html", "body"):
             close()
             lines.append(("", article > 0, False))
             skipped, depth = tag, 1
+            wrapper = (tag not in _ASIDE or tag == "form") and not _OTHER_ARTICLES.search(attributes)
         elif tag == "a":
             link = not ends
         elif tag == "br":
@@ -94,7 +102,7 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
             close()
             if body:
                 article = max(0, article + (-1 if ends else 1))
-                seen = True
+                seen, article_seen = True, article_seen or tag == "article"
     if not skipped:
         parts.append(html[at:])
     close()

@@ -211,6 +211,19 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<main><div class="row with-sidebar"><article>{}</article></div></main>',
+    '<main><div class="row sidebar-right"><article>{}</article><div class="sidebar">Links</div></div></main>',
+    '<article class="post comments-open">{}</article>',
+    '<main class="social"><article id="share">{}</article></main>',
+    '<div class="page has-sidebar"><div>{}</div><div class="sidebar">Links</div></div>',
+    '<main><p>{}</p><div class="comments"><article class="comment">First!</article></div></main>',
+    '<main><article>{}</article><div class="social"><article>Post</article></div></main>',
+])
+def test_class_words_of_wrappers_lose_no_article(page):
+    assert html_text.main_text(page.format("<h1>Title</h1><p>Some text</p>")) == "Title\n\nSome text"
+
+
 def test_rows_without_a_key_stay(spark, ranks):
     text = " ".join(WORDS * 3)
     table = spark.createDataFrame([(None, text), (None, None), (1, text), (2, text), (2, text), (3, "other words")],
