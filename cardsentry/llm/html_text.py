@@ -4,6 +4,9 @@ Markup is stripped so that every block element leaves one line.  Lines of
 menus, adverts and the like count as empty.  Text lengths are summed over a
 window sliding over the lines: where the sum surges the main text begins,
 where it dives to nothing it ends, and everything between is kept.
+
+If a page has text in an article or main element, that element is the main
+text, with all its lines: a surge would miss short lines at its beginning.
 """
 
 from __future__ import annotations
