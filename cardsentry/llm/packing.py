@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +66,10 @@ def best_filling(gap: int, sizes: list[int], left: dict[int, int], nodes: int =
     ``sizes`` are the lengths at hand in ascending order and ``left`` their
     counts.  Fillings with a larger last length dominate those with a smaller
     one, so only the largest that fits closes a filling.  A branch ends when
-    its waste cannot beat the incumbent; ``nodes`` bounds the search.
+    its waste cannot beat the incumbent, even with all lengths left to it;
+    ``nodes`` bounds the search.
     """
+    total = list(accumulate(size * left[size] for size in sizes))
     best: list[int] = []
     waste = gap
     used: Counter[int] = Counter()
@@ -74,7 +77,8 @@ def best_filling(gap: int, sizes: list[int], left: dict[int, int], nodes: int =
     def search(room: int, top: int, chosen: list[int]) -> None:
         nonlocal best, waste, nodes
         at = bisect_right(sizes, min(room, top)) - 1
-        while at >= 0 and waste and nodes > 0:
+        last = bisect_right(sizes, room - sizes[0]) - 1
+        while at >= 0 and room - total[at] < waste and waste and nodes > 0:
             size = sizes[at]
             at -= 1
             if used[size] >= left[size]:
@@ -88,6 +92,7 @@ def best_filling(gap: int, sizes: list[int], left: dict[int, int], nodes: int =
                 search(room - size, size, chosen)
             chosen.pop()
             used[size] -= 1
+            at = min(at, last)
 
     search(gap, gap, [])
     return best

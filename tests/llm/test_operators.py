@@ -151,6 +151,14 @@ def test_plan_fills_sequences_where_lengths_allow():
     assert sum(times for times, _ in plan) == 5
 
 
+@pytest.mark.parametrize("gap, left, filling", [
+    (6000, dict.fromkeys([2500, *range(3500, 5999)], 1), [3500, 2500]),  # over 2000 single lengths are dominated by 5998
+    (1000, dict.fromkeys(range(10, 22), 1) | {500: 2, 600: 1}, [500, 500]),  # beside 600, no choice of the others can win
+])
+def test_best_filling_takes_no_steps_on_fillings_that_cannot_win(gap, left, filling):
+    assert packing.best_filling(gap, sorted(left), left) == filling
+
+
 def vectors(spark, n=300):
     values = np.random.default_rng(3).normal(size=(n, 8))
     values[1] = values[0]
