@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import ann, bpe, html_text, near_duplicates, packing, quality, repeated_text, sharding, topk, toxicity
+from cardsentry.llm import (ann, bpe, html_text, near_duplicates, packing, quality, repeated_lines, repeated_text, sharding, topk,
+                            toxicity)
 from cardsentry.llm.samples import labelled_sample
 from cardsentry.sources.tables import read_table
 
@@ -60,6 +61,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def repeated_line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that at least three share."""
+    cut = repeated_lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"), min_documents=3, min_chars=20)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens placed in sequences of at most 2048."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), _ranks(), 2048)
