@@ -1,4 +1,4 @@
-"""Dense 0-based numbering within groups, without gathering a group in one task.
+"""Numbering and running totals within groups, without gathering a group in one task.
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY ...)`` sends every row
 of a group to a single task; a dictionary of card numbers is one such group
@@ -15,6 +15,8 @@ and grows with the data.  :func:`dense_index` instead
 
 The ordering columns together with the group columns must form a unique key,
 so the numbering is a deterministic function of the data.
+
+:func:`running_totals` works alike, with sums in place of row numbers.
 """
 
 from __future__ import annotations
@@ -61,3 +63,23 @@ def dense_index(df: DataFrame, group_cols: list[str], order: list[Column],
     return joined.select(
         *df.columns,
         (F.col("__offset") + F.col(_POS) - F.col("__first")).cast("long").alias(index_col))
+
+
+def running_totals(df: DataFrame, group_cols: list[str], order: list[Column], totals: list[str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """Replace each column of ``totals`` by its sum over the group's rows up to this one.
+
+    ``order`` must tell the rows of a group apart.  Each range of the order is
+    summed up on its own and begins with the sum of the ranges before it.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group_cols] + list(order)
+    dealt = reliable_checkpoint(df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id()))
+    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy(_PID, *group_cols).agg(*[F.sum(c).alias(c) for c in totals]).select(
+        _PID, *group_cols, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"__{c}") for c in totals])
+    so_far = Window.partitionBy(_PID, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = dealt.select(*[F.sum(c).over(so_far).alias(c) if c in totals else c for c in [*df.columns, _PID]])
+    return join_dimension(summed, before, [_PID, *group_cols]).select(
+        *[(F.col(c) + F.col(f"__{c}")).alias(c) if c in totals else c for c in df.columns])

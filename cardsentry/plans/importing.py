@@ -48,14 +48,16 @@ def import_rows(transactions: DataFrame, cardholders: DataFrame, as_of=AS_OF,
 
 
 def run_import(transactions: DataFrame, cardholders: DataFrame, store: TableStore,
-               as_of=AS_OF, mode: str = "append", plan: JoinPlan = DEFAULT_PLAN) -> None:
-    """Write the three tables.
+               as_of=AS_OF, mode: str = "append", plan: JoinPlan = DEFAULT_PLAN,
+               with_cardholders: bool = True) -> None:
+    """Write the three tables, or the two of transactions if the cardholders are stored already.
 
     ``append`` (the default) adds to existing tables; ``overwrite`` replaces
     them, so a rerun after a stop leaves them as after one complete run.  The
     enriched rows are computed once and persisted for the two label writes.
     """
-    store.write(cardholders.select(*CARDHOLDER_COLUMNS), CUSTOMER_TABLE, mode)
+    if with_cardholders:
+        store.write(cardholders.select(*CARDHOLDER_COLUMNS), CUSTOMER_TABLE, mode)
     enriched = import_rows(transactions, cardholders, as_of, plan).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:

@@ -3,17 +3,20 @@
 Each ``<name>.sql`` reads the raw tables as views named ``cardholders``,
 ``card_transactions`` and ``transaction_messages`` and returns the same rows
 as the report of that name, so tests can compare the Spark result with an
-independent engine.
+independent engine.  ``{name}`` in a statement stands for the statement of that
+name, in brackets.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def statement(name: str) -> str:
-    """The SQL text of ``<name>.sql``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The SQL text of ``<name>.sql``, with the statements it builds on filled in."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z]\w+)\}", lambda other: f"({statement(other[1])})", text)
 
 
 def names() -> list[str]:

@@ -198,7 +198,7 @@ def index_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _features(spark, tables_dir).dictionary.select("column", "value", "count", "index")
 
 
-def _message_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def message_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched message rows, computed in batch by the stream's own stages."""
     records = read_table(spark, tables_dir, "transaction_messages")
     cardholders = read_table(spark, tables_dir, "cardholders")
@@ -208,7 +208,7 @@ def _message_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted dictionaries applied to new messages; unseen and null get the last index."""
     model = _features(spark, tables_dir)
-    indexed = model.index(_message_rows(spark, tables_dir))
+    indexed = model.index(message_rows(spark, tables_dir))
     return indexed.select("partition", "offset", *[f"{c}_indexed" for c in model.categorical])
 
 
@@ -218,7 +218,7 @@ def feature_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "feature-model")
     model.save(path)
     loaded = FeatureModel.load(spark, path)
-    encoded = loaded.with_positions(loaded.index(_message_rows(spark, tables_dir)))
+    encoded = loaded.with_positions(loaded.index(message_rows(spark, tables_dir)))
     return encoded.select("partition", "offset",
                           F.lit(loaded.width).cast("int").alias("width"), "positions")
 
