@@ -12,22 +12,17 @@ majority mean; when the majority has at most ``k`` distinct vectors, those
 vectors are the centres.
 
 Scale.  Identical vectors are first collapsed into weighted rows, so repeated
-rows cost nothing and cannot pile up in one task.  Then:
-
-* while ``k x width x 8`` bytes of dense centres fit ``global_budget``, Spark
-  ML's ``KMeans`` clusters all distinct vectors globally (centres live on the
-  driver, which is why the budget exists);
-* beyond it the vectors are hashed into shards of bounded size, each shard
-  gets a share of ``k`` in proportion to its rows (one at least, ``k`` in
-  total at most), and each shard runs weighted Lloyd iterations in a pandas
-  function over a compact local re-indexing of its one-hot positions.  When
-  there are more shards than ``k``, each shard is first summarised by local
-  centres and those are clustered again, level by level, until at most
-  ``k`` remain.  No centre reaches the driver and no task holds more than
-  one bounded shard.  This approximates global k-means by k-means within
-  shards; every law above still holds.
-
-Either way the published centres are recomputed in Spark as exact group
+rows cost nothing and cannot pile up in one task.  Then similar vectors are put
+into shards of bounded size, each shard gets its share of ``k``, and a pandas
+function runs weighted k-means in each over a compact local re-indexing of its
+one-hot positions.  Which vectors are similar is told by k-means on short
+random projections of them, whose centres stay small however wide the vectors
+are.  When there are more shards than ``k``, each shard is first summarised by
+local centres and those are clustered the same way, level by level, until at
+most ``k`` remain.  Small data is simply one shard.  No centre of the result
+reaches the driver and no task holds more than one bounded shard.
+
+The published centres are recomputed in Spark as exact group
 means of the final assignment.
 """
 
@@ -38,20 +33,22 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators.joins import join_dimension
 from cardsentry.operators.ranking import dense_index
 from cardsentry.session import reliable_checkpoint
 
-# Dense centres up to this size are clustered globally by Spark ML on the
-# driver; beyond it the sharded path runs.  Shards are sized so that one
-# shard's local centres fit SHARD_BUDGET_BYTES.
-GLOBAL_BUDGET_BYTES = 8 * 1024 * 1024
+# Shards are sized so that one shard's local centres fit this many bytes.
 SHARD_BUDGET_BYTES = 64 * 1024 * 1024
+# Length of the random projections that tell which vectors are similar.
+PROJECTION = 32
+# How often shards that came out too large are split by similarity; what is
+# still too large then is dealt evenly.
+SPLITS = 4
 MAX_ITER = 30
 DEFAULT_SEED = 1
 _CENTRE_SCHEMA = "centre_id int, n_rows bigint, indices array<int>, values array<double>"
@@ -84,8 +81,7 @@ def as_vector(width: int, indices: str = "indices", values: str = "values") -> C
 
 def _collapse(majority: DataFrame) -> DataFrame:
     """Identical vectors as one weighted row."""
-    return majority.groupBy("positions", "numbers").agg(
-        F.count(F.lit(1)).alias("weight"), F.first("features").alias("features"))
+    return majority.groupBy("positions", "numbers").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def _group_means(assigned: DataFrame, numeric_start: int) -> DataFrame:
@@ -126,6 +122,41 @@ def _shard_rows(k: int, n_rows: int, nnz: int, budget_bytes: int) -> int:
     return max(2, int(min(by_centres, by_rows, MAX_SHARD_ROWS)))
 
 
+def _spread_points(rng: np.random.Generator, k: int, weight: np.ndarray, cols: np.ndarray, vals: np.ndarray,
+                   numbers: np.ndarray, dummy: int) -> np.ndarray:
+    """``k`` points to start from, each likelier the farther it is from those chosen (k-means++).
+
+    Of several drawn points the one that leaves the least distance is taken;
+    with few centres, where missing a group matters most, more are drawn.
+    """
+    tries = 4 + 600 // k
+    norm = (vals ** 2).sum(axis=1) + (numbers ** 2).sum(axis=1)
+    one = np.zeros(dummy + 1)
+
+    def distance(point: int) -> np.ndarray:
+        one[cols[point]] = vals[point]
+        one[dummy] = 0.0
+        shared = (one[cols] * vals).sum(axis=1) + numbers @ numbers[point]
+        one[cols[point]] = 0.0
+        return np.maximum(norm + norm[point] - 2 * shared, 0)
+
+    chosen = [int(rng.choice(len(weight), p=weight / weight.sum()))]
+    nearest = distance(chosen[0])
+    nearest[chosen[0]] = 0
+    while len(chosen) < k:
+        reach = np.cumsum(nearest * weight)
+        if reach[-1] <= 0:
+            left = np.setdiff1d(np.arange(len(weight)), chosen)
+            return np.array(chosen + left[:k - len(chosen)].tolist())
+        drawn = np.unique(np.minimum(np.searchsorted(reach, rng.random(tries) * reach[-1], "right"), len(weight) - 1))
+        after = [np.minimum(nearest, distance(int(point))) for point in drawn]
+        best = int(np.argmin([(d * weight).sum() for d in after]))
+        chosen.append(int(drawn[best]))
+        nearest = after[best]
+        nearest[chosen[-1]] = 0
+    return np.array(chosen)
+
+
 def _lloyd(seed: int, max_iter: int, keep: list[str]):
     """Weighted Lloyd iterations over one shard of sparse points (a pandas function).
 
@@ -162,8 +193,7 @@ def _lloyd(seed: int, max_iter: int, keep: list[str]):
         cols[row_of, slot_of] = inv
         vals[row_of, slot_of] = flat_values
 
-        rng = np.random.default_rng([seed, shard])
-        init = rng.choice(n, size=k, replace=False)
+        init = _spread_points(np.random.default_rng([seed, shard]), k, w, cols, vals, x_num, dummy)
         centres = np.zeros((k, dummy + 1))
         centres[np.repeat(np.arange(k), width_nnz), cols[init].ravel()] = vals[init].ravel()
         centres[:, dummy] = 0.0
@@ -217,17 +247,62 @@ def _point_columns(points: DataFrame, keep: list[str]) -> list[str]:
     return [c for c in dict.fromkeys(wanted) if c in points.columns]
 
 
-def _cluster_in_shards(points: DataFrame, n_shards: int, k_s, seed: int, max_iter: int,
-                       keep: list[str], level: int) -> DataFrame:
-    """Hash ``points`` into shards, run Lloyd in each with ``k_s`` centres; add ``cluster``."""
-    columns = _point_columns(points, keep)
-    sharded = points.select(*columns).withColumn("shard", F.pmod(
-        F.xxhash64(F.lit(seed), F.lit(level), "positions", "numbers"), F.lit(n_shards)).cast("int"))
-    stats = sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n_vec"),
-                                         F.sum("weight").alias("w"))
-    alloc = stats.select("shard", F.least(k_s, F.col("n_vec")).cast("int").alias("k_s"))
-    # One row per shard; the shard count is known and small: broadcast by that bound.
-    work = join_dimension(sharded, alloc, "shard", broadcast=n_shards * 16 <= 64 * 1024 * 1024)
+def _projection(points: DataFrame) -> Column:
+    """A short vector whose distances are on average those of the sparse vectors.
+
+    Every position has random signs, taken from the bits of its hash.
+    """
+    values = F.col("values") if "values" in points.columns else F.transform("positions", lambda _: F.lit(1.0))
+    hashed = F.transform("positions", lambda p: F.xxhash64(p))
+    signed = F.transform(F.sequence(F.lit(0), F.lit(PROJECTION - 1)), lambda bit: F.aggregate(
+        F.zip_with(hashed, values, lambda h, v: v * (1 - 2 * F.call_function("getbit", h, bit))),
+        F.lit(0.0), lambda so_far, x: so_far + x) / math.sqrt(PROJECTION))
+    return array_to_vector(F.concat(signed, "numbers"))
+
+
+def _in_shards(points: DataFrame, n_points: int, rows: int, seed: int) -> DataFrame:
+    """Add ``shard``: similar points share one, and none has many more than ``rows``."""
+    if n_points <= rows:
+        return points.withColumn("shard", F.lit(0))
+    left = reliable_checkpoint(points.withColumn("__short", _projection(points)).withColumn("shard", F.lit(0)))
+    done, first = [], 0
+    for _ in range(SPLITS):
+        n = left.count()
+        if not n:
+            break
+        wanted = max(2, math.ceil(1.5 * n / rows))
+        model = KMeans(k=wanted, maxIter=10, seed=seed, featuresCol="__short", weightCol="weight", predictionCol="__near").fit(left)
+        dealt = reliable_checkpoint(model.transform(left).withColumn("shard", F.col("__near") + first).drop("__near"))
+        # One row for each shard, and their number is known.
+        sizes = F.broadcast(dealt.groupBy("shard").agg(F.count("*").alias("__size")))
+        sized = dealt.join(sizes, "shard")
+        done.append(sized.where(F.col("__size") <= rows).drop("__size"))
+        left = reliable_checkpoint(sized.where(F.col("__size") > rows).drop("__size"))
+        first += wanted
+    parts = max(1, math.ceil(left.count() / rows))
+    even = F.pmod(F.xxhash64("positions", "numbers"), F.lit(parts)).cast("int") + first
+    out = left.withColumn("shard", even)
+    for part in done:
+        out = out.unionByName(part)
+    return out.drop("__short")
+
+
+def _shares(stats: DataFrame, k: int) -> DataFrame:
+    """``shard, k_s``: one centre for each shard and the rest of ``k`` in proportion to ``w``."""
+    every = Window.partitionBy()
+    more = stats.withColumn("more", F.greatest(F.lit(k) * F.col("w") / F.sum("w").over(every) - 1, F.lit(0.0)))
+    spare = F.lit(k) - F.count("*").over(every)
+    scaled = more.withColumn("more", F.coalesce(F.col("more") * spare / F.nullif(F.sum("more").over(every), F.lit(0.0)), F.lit(0.0)))
+    whole = scaled.withColumn("whole", F.floor(F.col("more") + 1e-9)).withColumn("spare", spare)
+    rank = F.row_number().over(Window.orderBy(F.desc(F.col("more") - F.col("whole")), "shard"))
+    extra = (rank <= F.col("spare") - F.sum("whole").over(every)).cast("int")
+    return whole.select("shard", F.least(1 + F.col("whole") + extra, F.col("n_vec")).cast("int").alias("k_s"))
+
+
+def _cluster_in_shards(sharded: DataFrame, shares: DataFrame, seed: int, max_iter: int, keep: list[str]) -> DataFrame:
+    """Run k-means in each shard with its ``k_s`` centres; add ``cluster``."""
+    # One row for each shard of thousands of points.
+    work = join_dimension(sharded.select(*_point_columns(sharded, keep), "shard"), shares, "shard")
     schema = ", ".join(["shard int"] + [f"{c} {_POINT_TYPES[c]}" for c in keep] + ["local int"])
     out = work.groupBy("shard").applyInPandas(_lloyd(seed, max_iter, keep), schema)
     return out.select(*keep, (F.col("shard").cast("long") * F.lit(1 << 31)
@@ -257,49 +332,45 @@ def _sparse_means(assigned: DataFrame) -> DataFrame:
                     F.col("n").cast("double").alias("weight")))
 
 
-def _sharded_assignment(points: DataFrame, k: int, n_points: int, total: float, nnz: int,
-                        seed: int, max_iter: int, budget_bytes: int, shard_rows: int | None,
-                        keep: list[str], level: int = 0) -> DataFrame:
+def _assignment(points: DataFrame, k: int, n_points: int, nnz: int, seed: int, max_iter: int,
+                budget_bytes: int, shard_rows: int | None, keep: list[str]) -> DataFrame:
     """``keep`` columns of every point with its ``cluster``; at most ``k`` clusters.
 
-    Shards are bounded.  When there are no more shards than ``k``, every
-    shard gets one centre and the rest of ``k`` in proportion to its weight.
-    Otherwise each shard is first summarised by a few local centres (as many
-    as its budget allows, at most half its points), those weighted centres
-    are clustered the same way, level by level, and the assignments are
-    composed, so no task ever holds more than one bounded shard.
+    When there are more shards than ``k``, or one shard could hold a summary
+    of all, each is first summarised by a tenth as many centres as it has
+    points (or as its budget allows), those weighted centres are clustered the
+    same way, and the assignments are composed.  So a small ``k`` is always
+    found in view of all points.
     """
     rows = shard_rows or _shard_rows(k, n_points, nnz, budget_bytes)
-    n_shards = max(1, math.ceil(n_points / rows))
-    if n_shards <= k:
-        share = F.lit(1) + F.floor(F.lit(k - n_shards) * F.col("w") / F.lit(total))
-        return _cluster_in_shards(points, n_shards, share, seed, max_iter, keep, level)
-    local_k = max(1, min(rows // 2, int(budget_bytes // (8 * max(nnz, 1) * rows))))
-    local = reliable_checkpoint(_cluster_in_shards(
-        points, n_shards, F.lit(local_k), seed, max_iter, _point_columns(points, keep), level))
+    sharded = reliable_checkpoint(_in_shards(points.select(*_point_columns(points, keep)), n_points, rows, seed))
+    stats = reliable_checkpoint(sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n_vec"), F.sum("weight").alias("w")))
+    view = n_points // 10
+    in_one_view = 4 * k <= view <= (shard_rows or _shard_rows(k, view, nnz, budget_bytes))
+    shards = stats.count()
+    if shards == 1 or (shards <= k and not in_one_view):
+        return _cluster_in_shards(sharded, _shares(stats, k), seed, max_iter, keep)
+    most = max(1, int(budget_bytes // (8 * max(nnz, 1) * rows)))
+    summary = stats.select("shard", F.least(F.ceil(F.col("n_vec") / 10), F.lit(most)).cast("int").alias("k_s"))
+    local = reliable_checkpoint(_cluster_in_shards(sharded, summary, seed, max_iter, _point_columns(points, keep)))
     if "values" not in local.columns:
         local = local.withColumn("values", F.transform("positions", lambda _: F.lit(1.0)))
     centres = reliable_checkpoint(_sparse_means(local))
     n_centres, nnz_centres = centres.agg(
         F.count(F.lit(1)), F.max(F.size("positions") + F.size("numbers"))).first()
-    mapping = _sharded_assignment(centres, k, n_centres, total, int(nnz_centres or 1), seed,
-                                  max_iter, budget_bytes, shard_rows, ["key"], level + 1)
+    mapping = _assignment(centres, k, n_centres, int(nnz_centres or 1), seed, max_iter, budget_bytes, shard_rows, ["key"])
     mapping = mapping.select(F.col("key").alias("__local"), F.col("cluster").alias("__merged"))
-    composed = join_dimension(local.withColumnRenamed("cluster", "__local"), mapping, "__local",
-                              broadcast=n_centres * 24 <= 64 * 1024 * 1024)
+    composed = join_dimension(local.withColumnRenamed("cluster", "__local"), mapping, "__local")
     return composed.select(*keep, F.col("__merged").alias("cluster"))
 
 
 def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int | None = None,
                    label: str = "is_fraud", seed: int = DEFAULT_SEED, max_iter: int = MAX_ITER,
-                   global_budget: int = GLOBAL_BUDGET_BYTES,
-                   shard_budget: int = SHARD_BUDGET_BYTES, method: str = "auto",
-                   shard_rows: int | None = None) -> DataFrame:
+                   shard_budget: int = SHARD_BUDGET_BYTES, shard_rows: int | None = None) -> DataFrame:
     """Centres of the majority class: ``centre_id, n_rows, indices, values``.
 
     ``encoded`` carries ``positions``, ``numbers``, ``features`` and the label,
-    as :meth:`FeatureModel.transform` gives them.  ``method`` is ``auto``,
-    ``global`` (Spark ML k-means) or ``sharded``.
+    as :meth:`FeatureModel.transform` gives them.
     """
     if k is None:
         k = encoded.where(F.col(label) == 1).count()
@@ -307,8 +378,7 @@ def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int |
         raise ValueError("no fraud rows: the classes cannot be balanced (k = 0)")
     numeric_start = width - n_numeric
     distinct = reliable_checkpoint(_collapse(encoded.where(F.col(label) != 1)))
-    n_distinct, nnz, total = distinct.agg(
-        F.count(F.lit(1)), F.max(F.size("positions")), F.sum("weight")).first()
+    n_distinct, nnz = distinct.agg(F.count(F.lit(1)), F.max(F.size("positions"))).first()
     if not n_distinct:
         return distinct.sparkSession.createDataFrame([], _CENTRE_SCHEMA)
     if n_distinct <= k:
@@ -316,20 +386,9 @@ def kmeans_centres(encoded: DataFrame, width: int, n_numeric: int = 0, k: int |
     elif k == 1:
         assigned = distinct.withColumn("cluster", F.lit(0))
     else:
-        use_global = (method == "global" or
-                      (method == "auto" and k * width * 8 <= global_budget))
-        if use_global:
-            model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features",
-                           weightCol="weight", predictionCol="cluster").fit(
-                distinct.withColumn("weight", F.col("weight").cast("double")))
-            assigned = model.transform(distinct.withColumn("weight", F.col("weight").cast("double")))
-            assigned = assigned.withColumn("weight", F.col("weight").cast("long"))
-        else:
-            points = distinct.withColumn("weight", F.col("weight").cast("double"))
-            assigned = _sharded_assignment(
-                points, k, n_distinct, float(total), int(nnz or 0) + n_numeric, seed, max_iter,
-                shard_budget, shard_rows, ["positions", "numbers", "weight"])
-            assigned = assigned.withColumn("weight", F.col("weight").cast("long"))
+        points = distinct.withColumn("weight", F.col("weight").cast("double"))
+        assigned = _assignment(points, k, n_distinct, int(nnz or 0) + n_numeric, seed, max_iter, shard_budget, shard_rows,
+                               ["positions", "numbers", "weight"]).withColumn("weight", F.col("weight").cast("long"))
     # The assignment feeds three aggregates; materialise it once.
     assigned = reliable_checkpoint(assigned.select("positions", "numbers", "weight", "cluster"))
     return _group_means(assigned, numeric_start)

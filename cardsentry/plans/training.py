@@ -82,7 +82,7 @@ def fit_features(training: DataFrame, numeric_features: bool = False) -> Feature
 
 
 def train(training: DataFrame, numeric_features: bool = False, seed: int = DEFAULT_SEED,
-          centre_method: str = "auto", model: FeatureModel | None = None,
+          model: FeatureModel | None = None,
           materialized: bool = False) -> Trained:
     """Fit features, balance and forest on ``training``.
 
@@ -96,7 +96,7 @@ def train(training: DataFrame, numeric_features: bool = False, seed: int = DEFAU
     encoded = reliable_checkpoint(model.transform(training))
     n_train, n_fraud = encoded.agg(F.count(F.lit(1)), F.count_if(F.col("is_fraud") == 1)).first()
     centres = reliable_checkpoint(kmeans_centres(
-        encoded, model.width, len(model.numeric), k=n_fraud, seed=seed, method=centre_method))
+        encoded, model.width, len(model.numeric), k=n_fraud, seed=seed))
     # The balanced set is small (2k rows) but wide; spread it evenly so every
     # core bins and aggregates its share of the split statistics.
     parallelism = training.sparkSession.sparkContext.defaultParallelism

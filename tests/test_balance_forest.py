@@ -27,13 +27,13 @@ def _majority_mean(encoded, width):
     return m / len(rows), len(rows)
 
 
-@pytest.mark.parametrize("method", ["global", "sharded"])
-def test_centre_laws(spark, method):
+@pytest.mark.parametrize("shard_rows", [None, 200])
+def test_centre_laws(spark, shard_rows):
     rng = np.random.default_rng(0)
     rows = [(f"t{i}", f"a{rng.integers(12)}", f"b{rng.integers(30)}", 0.0) for i in range(600)]
     rows += [(f"f{i}", "a0", "b0", 1.0) for i in range(8)]
     model, enc = _encoded(spark, rows)
-    centres = _dense(kmeans_centres(enc, model.width, method=method, shard_rows=200), model.width)
+    centres = _dense(kmeans_centres(enc, model.width, shard_rows=shard_rows), model.width)
     mean, n_major = _majority_mean(enc, model.width)
     assert 1 <= len(centres) <= 8
     assert sorted(c[0] for c in centres) == list(range(len(centres)))
@@ -95,7 +95,7 @@ def test_more_shards_than_centres_stay_bounded(spark):
     rows += [(f"f{i}", "a0", "b0", 1.0) for i in range(3)]
     model, enc = _encoded(spark, rows)
     # Shards of 50 rows for k = 3: local centres are merged over several levels.
-    centres = _dense(kmeans_centres(enc, model.width, method="sharded", shard_rows=50), model.width)
+    centres = _dense(kmeans_centres(enc, model.width, shard_rows=50), model.width)
     mean, n_major = _majority_mean(enc, model.width)
     assert 1 <= len(centres) <= 3
     assert sum(c[1] for c in centres) == n_major
@@ -111,8 +111,8 @@ def test_numeric_slots_take_group_means(spark):
         "trans_num string, a string, x double, is_fraud double")
     model = fit_feature_model(df, categorical=["a"], numeric=["x"])
     enc = model.transform(df)
-    for method, shard_rows in (("sharded", 40), ("global", None)):
-        got = kmeans_centres(enc, model.width, n_numeric=1, method=method, shard_rows=shard_rows)
+    for shard_rows in (40, None):
+        got = kmeans_centres(enc, model.width, n_numeric=1, shard_rows=shard_rows)
         centres = _dense(got, model.width)
         total = sum(c[1] for c in centres)
         assert total == 300 and len(centres) <= 4
@@ -122,5 +122,31 @@ def test_numeric_slots_take_group_means(spark):
 def test_identical_majority_rows_give_one_centre(spark):
     rows = [(f"t{i}", "a1", "b1", 0.0) for i in range(50)] + [(f"f{i}", "a0", "b0", 1.0) for i in range(4)]
     model, enc = _encoded(spark, rows)
-    centres = _dense(kmeans_centres(enc, model.width, method="sharded"), model.width)
+    centres = _dense(kmeans_centres(enc, model.width), model.width)
     assert len(centres) == 1 and centres[0][1] == 50
+
+
+@pytest.mark.parametrize("shard_rows", [None, 300, 50])
+def test_planted_groups_are_found_in_one_shard_and_in_many(spark, shard_rows):
+    rng = np.random.default_rng(4)
+    columns = list("abcdef")
+    rows = [(i % 20, *(f"{c}{i % 20 if rng.random() < 0.85 else rng.integers(100, 200)}" for c in columns), 0.0) for i in range(2000)]
+    rows += [(-1, *(["x"] * 6), 1.0) for _ in range(20)]
+    df = spark.createDataFrame(rows, f"planted int, {', '.join(f'{c} string' for c in columns)}, is_fraud double")
+    model = fit_feature_model(df, categorical=columns)
+    encoded = model.transform(df)
+    centres = _dense(kmeans_centres(encoded, model.width, shard_rows=shard_rows), model.width)
+    # Each planted group has its own value in most columns, so its centre is near those positions.
+    own = {r.planted: r.positions for r in encoded.where("planted >= 0 and " + " and ".join(f"{c} = concat('{c}', planted)" for c in columns)).collect()}
+    found = [max(own, key=lambda g: f[list(own[g])].sum()) for _, _, f in centres]
+    assert sorted(found) == list(range(20))
+
+
+def test_ids_have_no_gaps_for_many_centres(spark):
+    card = F.concat(F.lit("c"), F.floor(F.col("id") / 5))
+    rows = spark.range(45_000).select(card.alias("a"), F.concat(F.lit("m"), F.col("id") % 1000).alias("b"), F.lit(0.0).alias("is_fraud"))
+    encoded = (lambda m: (m.width, m.transform(rows)))(fit_feature_model(rows, categorical=["a", "b"]))
+    centres = kmeans_centres(encoded[1], encoded[0], k=20_000)
+    n, low, high, ids, total = centres.selectExpr(
+        "count(*)", "min(centre_id)", "max(centre_id)", "count(distinct centre_id)", "sum(n_rows)").first()
+    assert (low, high, ids, total) == (0, n - 1, n, 45_000) and 15_000 < n <= 20_000
