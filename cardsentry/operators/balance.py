@@ -15,9 +15,9 @@ Scale.  Identical vectors are first collapsed into weighted rows, so repeated
 rows cost nothing and cannot pile up in one task.  Then similar vectors are put
 into shards of bounded size, each shard gets its share of ``k``, and a pandas
 function runs weighted k-means in each over a compact local re-indexing of its
-one-hot positions.  Which vectors are similar is told by k-means on short
-random projections of them, whose centres stay small however wide the vectors
-are.  When there are more shards than ``k``, each shard is first summarised by
+one-hot positions.  Which vectors are similar is told by k-means on their
+positions hashed to a short vector, whose centres stay small however wide the
+vectors are.  When there are more shards than ``k``, each shard is first summarised by
 local centres and those are clustered the same way, level by level, until at
 most ``k`` remain.  Small data is simply one shard.  No centre of the result
 reaches the driver and no task holds more than one bounded shard.
@@ -33,6 +33,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
@@ -44,8 +45,8 @@ from cardsentry.session import reliable_checkpoint
 
 # Shards are sized so that one shard's local centres fit this many bytes.
 SHARD_BUDGET_BYTES = 64 * 1024 * 1024
-# Length of the random projections that tell which vectors are similar.
-PROJECTION = 32
+# Length of the hashed vectors that tell which vectors are similar.
+HASHED_WIDTH = 256
 # How often shards that came out too large are split by similarity; what is
 # still too large then is dealt evenly.
 SPLITS = 4
@@ -247,24 +248,28 @@ def _point_columns(points: DataFrame, keep: list[str]) -> list[str]:
     return [c for c in dict.fromkeys(wanted) if c in points.columns]
 
 
-def _projection(points: DataFrame) -> Column:
-    """A short vector whose distances are on average those of the sparse vectors.
+def _add_hashed(points: DataFrame, to: str) -> DataFrame:
+    """Add a short vector whose distances are nearly those of the sparse vectors.
 
-    Every position has random signs, taken from the bits of its hash.
+    Positions are hashed into HASHED_WIDTH places.  Shares of a position, as
+    centres have them, count in eighths.
     """
-    values = F.col("values") if "values" in points.columns else F.transform("positions", lambda _: F.lit(1.0))
-    hashed = F.transform("positions", lambda p: F.xxhash64(p))
-    signed = F.transform(F.sequence(F.lit(0), F.lit(PROJECTION - 1)), lambda bit: F.aggregate(
-        F.zip_with(hashed, values, lambda h, v: v * (1 - 2 * F.call_function("getbit", h, bit))),
-        F.lit(0.0), lambda so_far, x: so_far + x) / math.sqrt(PROJECTION))
-    return array_to_vector(F.concat(signed, "numbers"))
+    terms, scale = F.col("positions"), 1
+    if "values" in points.columns:
+        scale = 8
+        terms = F.flatten(F.zip_with("positions", "values", lambda p, v: F.array_repeat(p, F.ceil(v * scale).cast("int"))))
+    prepared = points.withColumn("__terms", terms).withColumn(
+        "__numbers", array_to_vector(F.transform("numbers", lambda x: x * scale)))
+    hashed = HashingTF(numFeatures=HASHED_WIDTH, inputCol="__terms", outputCol="__hashed").transform(prepared)
+    return VectorAssembler(inputCols=["__hashed", "__numbers"], outputCol=to).transform(hashed).drop(
+        "__terms", "__numbers", "__hashed")
 
 
 def _in_shards(points: DataFrame, n_points: int, rows: int, seed: int) -> DataFrame:
     """Add ``shard``: similar points share one, and none has many more than ``rows``."""
     if n_points <= rows:
         return points.withColumn("shard", F.lit(0))
-    left = reliable_checkpoint(points.withColumn("__short", _projection(points)).withColumn("shard", F.lit(0)))
+    left = reliable_checkpoint(_add_hashed(points, "__short").withColumn("shard", F.lit(0)))
     done, first = [], 0
     for _ in range(SPLITS):
         n = left.count()
@@ -304,7 +309,9 @@ def _cluster_in_shards(sharded: DataFrame, shares: DataFrame, seed: int, max_ite
     # One row for each shard of thousands of points.
     work = join_dimension(sharded.select(*_point_columns(sharded, keep), "shard"), shares, "shard")
     schema = ", ".join(["shard int"] + [f"{c} {_POINT_TYPES[c]}" for c in keep] + ["local int"])
-    out = work.groupBy("shard").applyInPandas(_lloyd(seed, max_iter, keep), schema)
+    # A given number of partitions, because a shard is little data but much work.
+    parts = int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = work.repartition(parts, "shard").groupBy("shard").applyInPandas(_lloyd(seed, max_iter, keep), schema)
     return out.select(*keep, (F.col("shard").cast("long") * F.lit(1 << 31)
                               + F.col("local")).alias("cluster"))
 
@@ -332,26 +339,33 @@ def _sparse_means(assigned: DataFrame) -> DataFrame:
                     F.col("n").cast("double").alias("weight")))
 
 
+def _tenth(stats: DataFrame, budget_bytes: int, nnz: int, rows: int) -> DataFrame:
+    """``shard, k_s``: a tenth as many centres as points, as far as the budget allows."""
+    most = max(1, int(budget_bytes // (8 * max(nnz, 1) * rows)))
+    return stats.select("shard", F.least(F.ceil(F.col("n_vec") / 10), F.lit(most)).cast("int").alias("k_s"))
+
+
 def _assignment(points: DataFrame, k: int, n_points: int, nnz: int, seed: int, max_iter: int,
                 budget_bytes: int, shard_rows: int | None, keep: list[str]) -> DataFrame:
     """``keep`` columns of every point with its ``cluster``; at most ``k`` clusters.
 
     When there are more shards than ``k``, or one shard could hold a summary
-    of all, each is first summarised by a tenth as many centres as it has
-    points (or as its budget allows), those weighted centres are clustered the
-    same way, and the assignments are composed.  So a small ``k`` is always
-    found in view of all points.
+    of all, each is first summarised by about a tenth as many centres as it has
+    points, those weighted centres are clustered the same way, and the
+    assignments are composed.  So a small ``k`` is found in view of all points.
     """
     rows = shard_rows or _shard_rows(k, n_points, nnz, budget_bytes)
     sharded = reliable_checkpoint(_in_shards(points.select(*_point_columns(points, keep)), n_points, rows, seed))
     stats = reliable_checkpoint(sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n_vec"), F.sum("weight").alias("w")))
-    view = n_points // 10
-    in_one_view = 4 * k <= view <= (shard_rows or _shard_rows(k, view, nnz, budget_bytes))
+    view = max(n_points // 10, 2 * k)
+    in_one_view = view <= min(shard_rows or _shard_rows(k, view, nnz, budget_bytes), n_points // 2)
     shards = stats.count()
     if shards == 1 or (shards <= k and not in_one_view):
         return _cluster_in_shards(sharded, _shares(stats, k), seed, max_iter, keep)
-    most = max(1, int(budget_bytes // (8 * max(nnz, 1) * rows)))
-    summary = stats.select("shard", F.least(F.ceil(F.col("n_vec") / 10), F.lit(most)).cast("int").alias("k_s"))
+    if in_one_view and shards <= view:
+        summary = _shares(stats, view)
+    else:
+        summary = _tenth(stats, budget_bytes, nnz, rows)
     local = reliable_checkpoint(_cluster_in_shards(sharded, summary, seed, max_iter, _point_columns(points, keep)))
     if "values" not in local.columns:
         local = local.withColumn("values", F.transform("positions", lambda _: F.lit(1.0)))
