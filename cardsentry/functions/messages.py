@@ -17,6 +17,9 @@ from cardsentry.functions.dates import message_event_time
 from cardsentry.functions.text import double_text, read_number
 from cardsentry.schemas import ALERT_COLUMNS, TRANSACTION_COLUMNS
 
+# A bare number and what stands before it since the last one: other marks and whole strings.
+_BARE_NUMBER = r'''\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'''
+
 MESSAGE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TRANSACTION_COLUMNS])
 
 
@@ -33,8 +36,11 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_message(text: Column) -> Column:
-    """Struct of the thirteen fields as text; all-null unless ``text`` is a JSON object."""
-    parsed = F.from_json(text, MESSAGE_TEXT_SCHEMA)
+    """Struct of the thirteen fields as text; all-null unless ``text`` is a JSON object.
+
+    Bare numbers are quoted first, since the parser would write ``1.50`` as ``1.5``.
+    """
+    parsed = F.from_json(F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'), MESSAGE_TEXT_SCHEMA)
     return F.when(is_json_object(text), parsed)
 
 

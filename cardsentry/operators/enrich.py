@@ -38,17 +38,18 @@ def cardholder_profile(cardholders: DataFrame, as_of=None) -> DataFrame:
 
 def add_cardholder(facts: DataFrame, cardholders: DataFrame, as_of=None,
                    plan: JoinPlan = DEFAULT_PLAN, broadcast: bool | None = None,
-                   profile: DataFrame | None = None) -> DataFrame:
+                   profile: DataFrame | None = None, busy: DataFrame | None = None) -> DataFrame:
     """Inner-join ``facts`` to cardholders and add ``distance`` and ``age``.
 
     ``facts`` needs ``cc_num``, ``merch_lat`` and ``merch_long``; all its
     columns are kept, followed by ``distance`` and ``age``.  A prepared
     ``profile`` (see :func:`cardholder_profile`) may carry further per-card
-    columns; they follow ``age``.
+    columns; they follow ``age``.  ``busy`` names the cards whose rows are
+    spread over several tasks when a stream is joined by a shuffle.
     """
     dim = profile if profile is not None else cardholder_profile(cardholders, as_of)
     extra = [c for c in dim.columns if c not in ("cc_num", "home_lat", "home_long", "age")]
-    joined = join_dimension(facts, dim, "cc_num", how="inner", plan=plan, broadcast=broadcast)
+    joined = join_dimension(facts, dim, "cc_num", how="inner", plan=plan, broadcast=broadcast, busy=busy)
     return joined.select(
         *facts.columns,
         distance_km("home_lat", "home_long", "merch_lat", "merch_long").alias("distance"),

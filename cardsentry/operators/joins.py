@@ -16,9 +16,9 @@ chooses between two plans:
   ``fact_rows / hot_key_rows`` rows, a proven bound, so it is broadcast.
 
 Streaming facts cannot be counted in advance; they get the broadcast plan
-when the dimension fits, else a plain shuffle join (each micro-batch is
-bounded by the trigger).  Adaptive execution's skew-join splitting stays on
-as a second line of defence.
+when the dimension fits, else a shuffle join in which the keys that earlier
+data showed to be busy (:func:`busy_keys`) are salted.  Adaptive execution's
+skew-join splitting stays on as a second line of defence.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from pyspark.sql import types as T
 
 _SALT = "__salt"
 _N_SALTS = "__n_salts"
+# Rows without a key, and those of a key with all rows, go to so many tasks.
+SPREAD = 64
 
 
 @dataclass(frozen=True)
@@ -74,13 +76,21 @@ def hot_keys(facts: DataFrame, keys: list[str], plan: JoinPlan = DEFAULT_PLAN) -
             .select(*keys, F.ceil(F.col("count") / plan.hot_key_rows).cast("int").alias(_N_SALTS)))
 
 
+def busy_keys(counts: DataFrame, keys: list[str] | str, count: str = "count") -> DataFrame:
+    """Keys with at least 1/SPREAD of the rows counted, at most SPREAD, with their salt count."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    return counts.where(F.col(count) * SPREAD >= total).select(
+        *keys, F.ceil(F.col(count) * SPREAD / F.lit(total)).cast("int").alias(_N_SALTS))
+
+
 def join_dimension(facts: DataFrame, dim: DataFrame, keys: list[str] | str,
                    how: str = "inner", plan: JoinPlan = DEFAULT_PLAN,
-                   broadcast: bool | None = None) -> DataFrame:
+                   broadcast: bool | None = None, busy: DataFrame | None = None) -> DataFrame:
     """Equi-join ``facts`` to ``dim`` on ``keys`` (``inner`` or ``left``).
 
     ``broadcast`` forces the plan when given; by default the dimension's size
-    decides.  Result columns are the facts' followed by the dimension's
+    decides.  ``busy`` names the keys to salt in a stream.  Result columns are the facts' followed by the dimension's
     non-key columns, as with ``DataFrame.join(..., on=keys)``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -89,17 +99,18 @@ def join_dimension(facts: DataFrame, dim: DataFrame, keys: list[str] | str,
     use_broadcast = fits_broadcast(dim, plan) if broadcast is None else broadcast
     if use_broadcast:
         return facts.join(F.broadcast(dim), on=keys, how=how)
-    if facts.isStreaming:
+    if facts.isStreaming and busy is None:
         return facts.join(dim, on=keys, how=how)
-    return _salted_join(facts, dim, keys, how, plan)
+    return _salted_join(facts, dim, keys, how, hot_keys(facts, keys, plan) if busy is None else busy)
 
 
 def _salted_join(facts: DataFrame, dim: DataFrame, keys: list[str], how: str,
-                 plan: JoinPlan) -> DataFrame:
-    hot = F.broadcast(hot_keys(facts, keys, plan))
+                 hot: DataFrame) -> DataFrame:
+    hot = F.broadcast(hot)
     fact_cols = facts.columns
     salted_facts = (
         facts.join(hot, on=keys, how="left")
+        .withColumn(_N_SALTS, F.when(F.greatest(*[F.col(c).isNull() for c in [keys[0], *keys]]), SPREAD).otherwise(F.col(_N_SALTS)))
         .withColumn(_SALT, F.when(
             F.col(_N_SALTS).isNull(), F.lit(0)
         ).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]), F.col(_N_SALTS)).cast("int")))

@@ -16,7 +16,7 @@ from cardsentry.functions.messages import decode_messages, is_json_object, parse
 from cardsentry.operators.enrich import add_cardholder, cardholder_profile
 from cardsentry.operators.features import FeatureModel
 from cardsentry.operators.forest import score
-from cardsentry.operators.joins import DEFAULT_PLAN, JoinPlan, join_dimension
+from cardsentry.operators.joins import DEFAULT_PLAN, JoinPlan, busy_keys, join_dimension
 from cardsentry.session import reliable_checkpoint
 
 ENRICHED_STREAM_COLUMNS = [
@@ -31,14 +31,16 @@ def decoded(records: DataFrame) -> DataFrame:
 
 
 def enriched(decoded_rows: DataFrame, cardholders: DataFrame, as_of=None,
-             plan: JoinPlan = DEFAULT_PLAN, profile: DataFrame | None = None) -> DataFrame:
+             plan: JoinPlan = DEFAULT_PLAN, profile: DataFrame | None = None,
+             busy: DataFrame | None = None) -> DataFrame:
     """Decoded rows joined to their cardholder, with ``distance`` and ``age``.
 
     A null or unknown card vanishes; a card listed twice gives two rows.  A
     prepared ``profile`` (:func:`scoring_profile`) also brings its per-card
-    columns along.
+    columns along.  ``busy`` (:func:`busy_cards`) keeps a card with much of
+    the traffic from meeting in one task.
     """
-    rows = add_cardholder(decoded_rows, cardholders, as_of, plan, profile=profile)
+    rows = add_cardholder(decoded_rows, cardholders, as_of, plan, profile=profile, busy=busy)
     extra = [c for c in rows.columns if c not in ENRICHED_STREAM_COLUMNS]
     return rows.select(*ENRICHED_STREAM_COLUMNS, *extra)
 
@@ -56,6 +58,12 @@ def scoring_profile(cardholders: DataFrame, model: FeatureModel, as_of=None) ->
     return reliable_checkpoint(profile)
 
 
+def busy_cards(model: FeatureModel) -> DataFrame:
+    """Cards that held much of the traffic the model was trained on; at most a few dozen."""
+    counts = model.dictionary.where(F.col("column") == "cc_num").select(F.col("value").alias("cc_num"), "count")
+    return reliable_checkpoint(busy_keys(counts, "cc_num"))
+
+
 def unscored(records: DataFrame, cardholders: DataFrame, plan: JoinPlan = DEFAULT_PLAN) -> DataFrame:
     """Messages that can never be scored, with the first reason that applies.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.dates import age_years, birth_date, event_time, message_event_time
 from cardsentry.functions.geo import distance_km
-from cardsentry.functions.messages import decode_messages, encode_transactions
+from cardsentry.functions.messages import decode_messages, encode_transactions, parse_message
 from cardsentry.functions.text import double_text, read_number
 from cardsentry.schemas import TRANSACTION_SCHEMA
 
@@ -134,3 +134,16 @@ def test_double_text_reads_back_at_every_magnitude(spark):
 def test_only_decimal_text_is_a_number(spark):
     rows = spark.createDataFrame([(t,) for t in ("12", " 1.5 ", "1e3", "12d", "12f", "0x1p3", "x", "")], "t string")
     assert [r[0] for r in rows.select(read_number("t", "double")).collect()] == [12, 1.5, 1000, None, None, None, None, None]
+
+
+def test_bare_numbers_keep_their_text(spark):
+    # Made-up payloads for the test.
+    long_note = "5, " * 30_000 + '\\\\ \\" 7'
+    payloads = ['{"trans_num": 1.50, "merchant": "a, 2.50 \\" 3", "category": -1e3, "amt": 12.30, "cc_num": 4005519200000004}',
+                '{"note": "' + long_note + '", "trans_num": 0.10, "merchant": null, "category": true}',
+                '{"trans_num": 01}', '[1.50]']
+    rows = spark.createDataFrame([(p,) for p in payloads], "text string").select(parse_message(F.col("text")).alias("m")).collect()
+    assert tuple(rows[0].m[c] for c in ("trans_num", "merchant", "category", "amt", "cc_num")) == (
+        "1.50", 'a, 2.50 " 3', "-1e3", "12.30", "4005519200000004")
+    assert (rows[1].m.trans_num, rows[1].m.merchant, rows[1].m.category) == ("0.10", None, "true")
+    assert rows[2].m is None and rows[3].m is None

@@ -3,7 +3,8 @@ import json
 from pyspark.sql import functions as F
 
 from cardsentry.functions.messages import encode_transactions
-from cardsentry.operators.enrich import enrich_transactions
+from cardsentry.operators.enrich import add_cardholder, enrich_transactions
+from cardsentry.operators.joins import JoinPlan, busy_keys
 from cardsentry.schemas import TRANSACTION_SCHEMA
 from cardsentry.sources.channel import Channel
 from cardsentry.streaming import stages
@@ -74,3 +75,25 @@ def test_published_values_parse_back(spark, scratch):
     assert records.columns == ["topic", "partition", "offset", "timestamp", "key", "value"]
     values = [json.loads(r.v) for r in records.select(F.col("value").cast("string").alias("v")).collect()]
     assert sorted(v["trans_num"] for v in values) == [f"t{i}" for i in range(5)]
+
+
+def test_busy_card_of_a_stream_is_spread_over_tasks(spark, scratch, request):
+    """Made-up traffic: one card has nine tenths of it; the cardholder list is too long to broadcast."""
+    records = spark.range(4000).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.when(F.col("id") % 10 > 0, "4001").otherwise("4002").alias("cc_num"),
+        F.lit(1.0).alias("merch_lat"), F.lit(1.0).alias("merch_long"))
+    records.write.parquet(f"{scratch}/rows")
+    busy = busy_keys(records.groupBy("cc_num").count(), "cc_num")
+    assert {r.cc_num: r[1] for r in busy.collect()} == {"4001": 58, "4002": 7}
+    stream = spark.readStream.schema(records.schema).parquet(f"{scratch}/rows")
+    joined = add_cardholder(stream, _cardholders(spark), "2024-07-01", JoinPlan(max_broadcast_bytes=0), busy=busy)
+    # Tables this small would be broadcast and their partitions merged.
+    for setting, value in (("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.enabled", "false")):
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        request.addfinalizer(lambda setting=setting, before=before: spark.conf.set(setting, before))
+    run_available(joined.withColumn("task", F.spark_partition_id()), f"{scratch}/out", f"{scratch}/checkpoint")
+    rows = spark.read.parquet(f"{scratch}/out")
+    assert rows.count() == rows.select("offset").distinct().count() == 4000
+    most = rows.where("cc_num = '4001'").groupBy("task").count().agg(F.max("count"), F.count("*")).first()
+    assert most[1] == int(spark.conf.get("spark.sql.shuffle.partitions")) and most[0] < 0.5 * 3600
