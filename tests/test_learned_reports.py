@@ -60,7 +60,7 @@ def test_stream_scores_equal_batch_scores(spark, tables):
                 for r in detection.stream_score(spark, tables).collect()}
     model, forest = training.load_models(spark, training.trained_model_dir(spark, tables))
     from cardsentry.streaming import stages
-    batch = stages.scored(training._message_rows(spark, tables), model, forest)
+    batch = stages.scored(training.message_rows(spark, tables), model, forest)
     expected = {(r.partition, r.offset, r.trans_num): (r.p_fraud, r.prediction) for r in batch.collect()}
     assert streamed == expected
     alerts = detection.job_detect(spark, tables)
