@@ -350,15 +350,20 @@ def _assignment(points: DataFrame, k: int, n_points: int, nnz: int, seed: int, m
     """``keep`` columns of every point with its ``cluster``; at most ``k`` clusters.
 
     When there are more shards than ``k``, or one shard could hold a summary
-    of all, each is first summarised by about a tenth as many centres as it has
-    points, those weighted centres are clustered the same way, and the
+    of all (a few times ``k`` centres), each is first summarised by its share of
+    such centres, or by a tenth as many as it has points.  Those weighted centres are clustered the same way, and the
     assignments are composed.  So a small ``k`` is found in view of all points.
     """
     rows = shard_rows or _shard_rows(k, n_points, nnz, budget_bytes)
+    # A centre has the positions of all its points, and some have many more than others.
+    widest = 4 * nnz * math.ceil(n_points / (4 * k))
+    view = min(4 * k, shard_rows or _shard_rows(k, 4 * k, widest, budget_bytes))
+    in_one_view = n_points > rows and 2 * k <= view <= n_points // 2
+    if in_one_view:
+        # The summary has more centres than k, so its shards must be smaller.
+        rows = shard_rows or _shard_rows(view, n_points, nnz, budget_bytes)
     sharded = reliable_checkpoint(_in_shards(points.select(*_point_columns(points, keep)), n_points, rows, seed))
     stats = reliable_checkpoint(sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n_vec"), F.sum("weight").alias("w")))
-    view = max(n_points // 10, 2 * k)
-    in_one_view = view <= min(shard_rows or _shard_rows(k, view, nnz, budget_bytes), n_points // 2)
     shards = stats.count()
     if shards == 1 or (shards <= k and not in_one_view):
         return _cluster_in_shards(sharded, _shares(stats, k), seed, max_iter, keep)
