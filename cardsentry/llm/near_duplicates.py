@@ -10,15 +10,16 @@ sets (Ertl, 2021).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import log, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.arrays import RangeHash, chunks, lower, mix, words
+from cardsentry.llm.arrays import RangeHash, chunks, lower, mix, ranges, words
 from cardsentry.llm.components import components
 from cardsentry.session import reliable_checkpoint
 
@@ -31,14 +32,11 @@ LOWEST_LEVEL = 32
 # Candidates whose estimated similarity is lower than the threshold by more
 # than this, six standard errors, are not confirmed on their sets.
 ESTIMATE_MARGIN = 0.13
-# Groups up to this size compare all documents that the first links leave apart.
-SMALL_GROUP = 16
-# In larger groups each document first tries this many of its likeliest links
-# to every other component in a block; then all that still cross components.
-LIKELIEST = 8
-GROUP_BLOCK = 2048
-# Outer documents of a block whose links are estimated together.
-OUTER_BATCH = 64
+# Documents on each side that one task compares with each other, and bytes of their sets.
+BLOCK_DOCS = 2048
+BLOCK_BYTES = 16 << 20
+# Different shingles of such documents counted at a time.
+COLUMNS = 1024
 # Ids of documents to compare are sent to every task up to this many (64 MB).
 BROADCAST_IDS = 8_000_000
 # Values drawn at a time by each element of sets of at least and below these sizes.
@@ -155,66 +153,108 @@ def _registers_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
 
 
-def _likely_links(members: pa.Table, outer: pa.Table, least: float, most: int | None) -> pa.Table:
-    """Likely links from outer documents to members of other components.
+def alike_sketches(outer: pa.ChunkedArray, members: pa.ChunkedArray, least: float) -> np.ndarray:
+    """For each two sketches of the lists, whether a share ``least`` of their registers is equal."""
+    outer, members = _registers_of(outer), _registers_of(members)
+    return np.array([np.count_nonzero(members == own, axis=1) >= least * REGISTERS for own in outer])
 
-    With ``most``, each outer document gets only its so many likeliest links
-    to each component; without, all that are estimated at ``least`` or more.
+
+def alike_sets(outer: pa.ChunkedArray, members: pa.ChunkedArray, percent: int) -> np.ndarray:
+    """For each two sets of the lists, whether they are at least ``percent`` similar.
+
+    Shingles that lie in the same sets are counted once, with a weight, so
+    the work grows with what near copies differ in rather than their length.
     """
-    found = [np.zeros((0, 2), np.int64)]
-    doc, part, size = (members.column(c).to_numpy() for c in ("doc", "component", "size"))
-    own, own_part, own_size = (outer.column(c).to_numpy() for c in ("doc", "component", "size"))
-    sketch, own_sketch = (_registers_of(t.column("registers")) for t in (members, outer))
-    for start in range(0, len(own) if len(doc) else 0, OUTER_BATCH):
-        near = [np.flatnonzero(((sketch == own_sketch[i]).sum(axis=1) >= least * REGISTERS) & (part != own_part[i]))
-                for i in range(start, min(start + OUTER_BATCH, len(own)))]
-        x, y = np.repeat(np.arange(start, start + len(near)), [len(n) for n in near]), np.concatenate(near)
-        likely = np.concatenate([np.zeros(0), *(
-            likely_similarity(sketch[y[i:i + 8192]], own_sketch[x[i:i + 8192]], size[y[i:i + 8192]], own_size[x[i:i + 8192]])
-            for i in range(0, len(x), 8192))])
-        x, y, likely = x[likely >= least], y[likely >= least], likely[likely >= least]
-        if most is not None:
-            order = np.lexsort((-likely, part[y], x))
-            x, y = x[order], y[order]
-            heads = np.flatnonzero(np.concatenate([[True], (x[1:] != x[:-1]) | (part[y][1:] != part[y][:-1])])[:len(x)])
-            first = np.arange(len(x)) - np.repeat(heads, np.diff(np.append(heads, len(x)))) < most
-            x, y = x[first], y[first]
-        found.append(np.column_stack([own[x], doc[y]]))
-    pairs = np.sort(np.concatenate(found).astype(np.int64), axis=1)
-    return pa.table([pairs[:, 0], pairs[:, 1]], ["a", "b"])
-
-
-def _crossing_pairs(groups: DataFrame, reached: DataFrame, single: DataFrame, least: float, most: int | None) -> DataFrame:
-    """Candidates (``a``, ``b``) of one group that lie in different components.
-
-    Small groups give all of them.  Larger ones are compared in blocks of
-    documents outside the largest component against blocks of all members.
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for side in (outer, members) for x in side]
+    size, n = np.array([len(x) for x in sets]), len(outer)
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], np.repeat(np.arange(len(sets)), size)[order]
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    holders = np.diff(np.append(starts, len(values)))
+    of_outer = np.add.reduceat((owner < n).astype(np.int64), starts)
+    on_both = (of_outer > 0) & (of_outer < holders)
+    held_by = np.add.reduceat(mix((owner + 1).astype(np.uint64)), starts)[on_both]
+    _, first, weight = np.unique(held_by, return_index=True, return_counts=True)
+    starts, holders = starts[on_both][first], holders[on_both][first]
+    shared = np.zeros((n, len(members)))
+    for at in range(0, len(starts), COLUMNS):
+        some = slice(at, at + COLUMNS)
+        holds = np.zeros((len(sets), len(starts[some])), np.float32)
+        holds[owner[ranges(starts[some], holders[some])], np.repeat(np.arange(holds.shape[1]), holders[some])] = 1
+        shared += (holds[:n] * weight[some].astype(np.float32)) @ holds[n:].T
+    return 100 * shared >= percent * (size[:n, None] + size[None, n:] - shared)
+
+
+def joining_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of true cells that join all that the true cells join.
+
+    There are never more of them than rows and columns together.
     """
-    placed = groups.join(reached.withColumnRenamed("node", "doc"), "doc", "left").select("band", "n", "doc", F.coalesce("component", "doc").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("members"))
-    main = F.max(F.struct("members", "component"))
-    apart = parts.groupBy("band").agg(main.alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    split = reliable_checkpoint(placed.join(apart, "band"))
-    few = split.where(F.col("n") <= SMALL_GROUP)
-    other = few.select("band", F.col("doc").alias("x"), F.col("component").alias("of_x"))
-    crossing = few.join(other, "band").where("doc < x and component <> of_x").select(F.col("doc").alias("a"), F.col("x").alias("b"))
-
-    many = split.where(F.col("n") > SMALL_GROUP).join(single, "doc")
-    blocks, outer_blocks = F.floor(F.col("n") / GROUP_BLOCK), F.floor((F.col("n") - F.col("main.members")) / GROUP_BLOCK)
-    place = F.xxhash64("doc")
-    block = ["band", "block", "outer_block"]
-    members = (many.withColumn("block", F.pmod(place, blocks + 1))
-               .withColumn("outer_block", F.explode(F.sequence(F.lit(0).cast("long"), outer_blocks))))
-    outer = (many.where("component <> main.component").withColumn("outer_block", F.pmod(place, outer_blocks + 1))
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks))))
-    columns = [*block, "doc", "component", "size", "registers"]
-    members, outer = members.select(*columns), outer.select(*(F.col(c).alias(c) for c in columns))
-
-    def compare(members: pa.Table, outer: pa.Table) -> pa.Table:
-        return _likely_links(members, outer, least, most)
-
-    likely = members.groupBy(*block).cogroup(outer.groupBy(*block)).applyInArrow(compare, "a long, b long")
-    return crossing.unionByName(likely).distinct()
+    part = np.arange(linked.shape[1])
+    rows, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row in np.flatnonzero(linked.any(axis=1)):
+        near = np.flatnonzero(linked[row])
+        parts, first = np.unique(part[near], return_index=True)
+        rows.append(np.full(len(first), row))
+        columns.append(near[first])
+        if len(parts) > 1:
+            part[np.isin(part, parts)] = parts[0]
+    return np.concatenate(rows), np.concatenate(columns)
+
+
+def _links_across(placed: DataFrame, data: DataFrame, alike: Callable[[pa.ChunkedArray, pa.ChunkedArray], np.ndarray]) -> DataFrame:
+    """Links (``a``, ``b``) that join components within groups of documents.
+
+    ``placed`` has rows (``group``, ``doc``, ``component``, ``bytes``) and
+    ``data`` the sketch or set of each ``doc``, about so many bytes long.  All
+    documents outside a group's largest component are compared with all of
+    the group, a block of each in one task, which returns only as many links
+    as it takes to join what is linked.
+    """
+    parts = placed.groupBy("group", "component").agg(F.count("*").alias("docs"), F.sum("bytes").alias("bytes"))
+    apart = parts.groupBy("group").agg(
+        F.max(F.struct("docs", "component", "bytes")).alias("main"), F.sum("docs").alias("docs"),
+        F.sum("bytes").alias("all_bytes"), F.count("*").alias("parts")).where("parts > 1")
+    place, outer = F.xxhash64("doc"), F.col("component") != F.col("main.component")
+    last, last_outer = (F.floor(F.greatest(docs / BLOCK_DOCS, size / BLOCK_BYTES)) for docs, size in (
+        (F.col("docs"), F.col("all_bytes")), (F.col("docs") - F.col("main.docs"), F.col("all_bytes") - F.col("main.bytes"))))
+
+    def meeting(block: Column, outer_block: Column, is_outer: bool) -> Column:
+        return F.struct(block.alias("block"), outer_block.alias("outer_block"), F.lit(is_outer).alias("outer"))
+
+    first = F.lit(0).cast("long")
+    as_member = F.transform(F.sequence(first, last_outer), lambda x: meeting(F.pmod(place, last + 1), x, False))
+    as_outer = F.transform(F.sequence(first, last), lambda x: meeting(x, F.pmod(place, last_outer + 1), True))
+    meetings = F.explode(F.when(outer, F.concat(as_member, as_outer)).otherwise(as_member))
+    rows = placed.drop("bytes").join(apart, "group").select("group", "doc", "component", meetings.alias("meeting"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        outer, members = rows.filter(rows.column("outer")), rows.filter(pc.invert(rows.column("outer")))
+        if not len(outer) or not len(members):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        crossing = outer.column("component").to_numpy()[:, None] != members.column("component").to_numpy()
+        a, b = joining_links(alike(outer.column("data"), members.column("data")) & crossing)
+        return pa.table({"a": outer.column("doc").take(a), "b": members.column("doc").take(b)})
+
+    return (rows.select("group", "meeting.*", "doc", "component").join(data, "doc")
+            .groupBy("group", "block", "outer_block").applyInArrow(compare, "a long, b long"))
+
+
+def _sets(docs: DataFrame) -> DataFrame:
+    """The whole shingle set of each ``doc``, as sorted hashes."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in chunks(batches, "text"):
+            hashes, ends = shingle_sets(data, offsets)
+            sets = [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.binary())], ["doc", "data"])
+
+    return docs.select("doc", "text").mapInArrow(gather, "doc long, data binary")
+
+
+def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the wanted documents, without shuffling texts where the ids are few enough."""
+    return docs.join(F.broadcast(wanted) if wanted.count() < BROADCAST_IDS else wanted, "doc", "left_semi")
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -234,12 +274,6 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: in
     likely = reliable_checkpoint(
         both.select("a", "b", "of_a", "size_a", "of_b", "size_b").mapInArrow(estimate, "a long, b long"))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in chunks(batches, "text"):
-            hashes, ends = shingle_sets(data, offsets)
-            sets = [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets)], ["doc", "shingles"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             kept = []
@@ -252,10 +286,8 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: in
             yield rows.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     involved = likely.select(F.col("a").alias("doc")).unionByName(likely.select(F.col("b").alias("doc"))).distinct()
-    if involved.count() < BROADCAST_IDS:
-        involved = F.broadcast(involved)
-    sets = docs.join(involved, "doc", "left_semi").mapInArrow(gather, "doc long, shingles binary")
-    first, second = (sets.select(F.col("doc").alias(n), F.col("shingles").alias(f"of_{n}")) for n in "ab")
+    sets = _sets(_only(docs, involved))
+    first, second = (sets.select(F.col("doc").alias(n), F.col("data").alias(f"of_{n}")) for n in "ab")
     return likely.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
@@ -273,9 +305,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
 
     Equal sets are one document from the start.  In a group of candidates all
     are first compared with one of them.  Where the links found leave a group
-    apart, its documents try their likeliest links to the other parts, and
-    then every candidate that still crosses parts, so no link between groups
-    is left out, while a group of many near copies never makes all its pairs.
+    apart, its sketches and then its whole sets are compared in blocks that
+    return only links between its parts.  So no link between parts is left
+    out, and a group of many near copies never becomes a table of its pairs.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     sketches = reliable_checkpoint(sketch_documents(docs, key, text))
@@ -295,15 +327,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
         groups.where("doc <> hub").select(F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b")).distinct())
     reached = reliable_checkpoint(components(_confirm(pairs, single, texts, percent)))
 
+    known = reached.withColumnRenamed("node", "doc")
+    component = F.coalesce("component", "doc").alias("component")
     least = percent / 100 - ESTIMATE_MARGIN
-    for most in (LIKELIEST, None):
-        untried = reliable_checkpoint(
-            _crossing_pairs(groups, reached, single, least, most).join(pairs, ["a", "b"], "left_anti"))
-        if untried.isEmpty():
-            continue
-        pairs = pairs.unionByName(untried)
-        known = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        reached = reliable_checkpoint(components(known.unionByName(_confirm(untried, single, texts, percent))))
+    candidates = reliable_checkpoint(_links_across(
+        groups.join(known, "doc", "left").select(F.col("band").alias("group"), "doc", component, F.lit(REGISTERS).alias("bytes")),
+        single.select("doc", F.col("registers").alias("data")), lambda a, b: alike_sketches(a, b, least)))
+    if not candidates.isEmpty():
+        clusters = reliable_checkpoint(
+            components(candidates).select(F.col("node").alias("doc"), F.col("component").alias("group"))
+            .join(known, "doc", "left").join(single, "doc").select("group", "doc", component, (8 * F.col("size")).alias("bytes")))
+        links = _links_across(clusters, _sets(_only(texts, clusters.select("doc"))), lambda a, b: alike_sets(a, b, percent))
+        reached = reliable_checkpoint(components(reached.toDF("a", "b").unionByName(links)))
     reached = reached.withColumnRenamed("node", "first")
     return (member.join(reached, "first", "left")
             .select(F.col("doc").alias(key), F.col("size").alias("n_shingles"),

@@ -86,21 +86,35 @@ def test_near_duplicates_match_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_likely_links_join_outer_documents(spark):
-    hashes = arrays.mix(np.arange(1, 1001, dtype=np.uint64))
-    sets = [hashes[:500], hashes[20:500], hashes[600:]]
-    sketches = near_duplicates.registers(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
-    table = pa.table({"doc": [1, 2, 3], "component": [1, 2, 3], "size": [len(s) for s in sets],
-                      "registers": [r.tobytes() for r in sketches]})
-    for most in (1, None):
-        assert near_duplicates._likely_links(table.slice(0, 1), table.slice(1), 0.72, most).to_pylist() == [{"a": 1, "b": 2}]
+def test_sets_compared_together_equal_single_comparisons():
+    random.seed(3)
+    sets = [set(random.sample(range(40), random.randint(1, 40))) for _ in range(30)]
+    hashes = arrays.mix(np.arange(1, 41, dtype=np.uint64))
+    column = pa.chunked_array([[np.sort(hashes[sorted(x)]).tobytes() for x in sets]], pa.binary())
+    for percent in (30, 60, 100):
+        expected = [[100 * len(a & b) >= percent * len(a | b) for b in sets[10:]] for a in sets[:10]]
+        assert near_duplicates.alike_sets(column[:10], column[10:], percent).tolist() == expected
+
+
+def test_joining_links_are_few_and_join_the_same():
+    linked = np.random.default_rng(1).random((20, 30)) < 0.08
+
+    def join(rows, columns):
+        part = list(range(50))
+        for a, b in zip(rows, columns, strict=True):
+            old, new = part[a], part[20 + b]
+            part = [new if g == old else g for g in part]
+        return {tuple(i for i, g in enumerate(part) if g == h) for h in part}
+
+    rows, columns = near_duplicates.joining_links(linked)
+    assert len(rows) < 50 and linked[rows, columns].all()
+    assert join(rows, columns) == join(*np.nonzero(linked))
+    assert len(near_duplicates.joining_links(np.ones((20, 30), bool))[0]) == 49
 
 
 def test_large_groups_lose_no_link(spark, monkeypatch):
-    """With one likeliest link a block, the rest is found by the exhaustive pass."""
-    monkeypatch.setattr(near_duplicates, "SMALL_GROUP", 2)
-    monkeypatch.setattr(near_duplicates, "LIKELIEST", 1)
-    monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", 8)
+    """A group of near copies, compared in blocks of eight."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 8)
     random.seed(9)
     start = [str(random.random()) for _ in range(200)]
     rows, sets = [], []
