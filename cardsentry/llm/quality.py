@@ -8,7 +8,7 @@ regression with an L1 penalty weighs the rules and leaves most of them out
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -115,6 +116,21 @@ def tree_rules(node, path: tuple = ()) -> Iterator[tuple[tuple[str, bool, float]
         yield from tree_rules(node.rightChild(), (*path, (name, True, at)))
 
 
+def rule_matrix(rules: list[tuple[tuple[str, bool, float], ...]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from labelled statistics to the label and a 1 or 0 for each rule, as one array a row."""
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            value = dict(zip(STATISTICS, (x.to_numpy(zero_copy_only=False) for x in rows.column("statistics").flatten()), strict=True))
+            met = np.ones((len(rows), len(rules)))
+            for i, rule in enumerate(rules):
+                for name, above, at in rule:
+                    met[:, i] *= value[name] > at if above else value[name] <= at
+            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(rules), met.ravel())
+            yield pa.RecordBatch.from_arrays([rows.column("label"), lists], ["label", "met"])
+
+    return match
+
+
 def fit_quality(texts: DataFrame, trees: int = 12, depth: int = 4, penalty: float = 0.001) -> RuleModel:
     """Fit on a bounded sample of rows with ``text`` and ``label`` (1: good quality).
 
@@ -132,10 +148,9 @@ def fit_quality(texts: DataFrame, trees: int = 12, depth: int = 4, penalty: floa
         vectors.transform(measured.select("label", "statistics.*")))
     found = (rule for tree in forest.trees for rule in tree_rules(tree._call_java("rootNode")))
     rules = sorted(dict.fromkeys(found))
-    columns = [holds(rule).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)]
-    matrix = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features")
+    matrix = reliable_checkpoint(measured.mapInArrow(rule_matrix(rules), "label double, met array<double>"))
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60).fit(
-        matrix.transform(measured.select("label", *columns)).select("label", "features"))
+        matrix.select("label", array_to_vector("met").alias("features")))
     used = [(r, float(w)) for r, w in zip(rules, lasso.coefficients.toArray(), strict=True) if w]
     return RuleModel([r for r, _ in used], [w for _, w in used], float(lasso.intercept))
 
