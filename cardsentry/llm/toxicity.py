@@ -55,23 +55,28 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 4, alpha: float = 0.3,
-             beta: float = 1.0, l1: float = 3.0, l2: float = 1.0) -> ToxicityModel:
+def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 8, alpha: float = 1.0,
+             beta: float = 1.0, l1: float = 8.0, l2: float = 1.0) -> ToxicityModel:
     """Learn from the distinct features of each text, in a repeatable mixed order.
 
-    No rows, or rows of one label only, give a model that scores that label's share.
+    Both labels weigh the same in total, however rare one is, so 0.5 lies
+    between them at every sample size.  No rows, or rows of one label only,
+    give a model that scores that label's share.
     """
     size = 1 << HASH_BITS
     z, n = np.zeros(size), np.zeros(size)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    intercept, squares = float(np.log(share / (1 - share))), 1.0
+    both = 0 < labels.sum() < len(labels)
+    intercept, squares = 0.0 if both else float(np.log(share / (1 - share))), 1.0
+    weight = len(labels) / 2 / np.maximum(np.bincount(labels, minlength=2), 1)
     order = np.random.default_rng(7)
-    for _ in range(epochs if 0 < labels.sum() < len(labels) else 0):
+    for _ in range(epochs if both else 0):
         for i in order.permutation(len(rows)):
             f = rows[i]
             zf, nf = z[f], n[f]
             w = np.where(np.abs(zf) > l1, (np.sign(zf) * l1 - zf) / ((beta + np.sqrt(nf)) / alpha + l2), 0.0)
             g = 1 / (1 + np.exp(-np.clip(w.sum() + intercept, -35, 35))) - labels[i]
+            g *= weight[labels[i]]
             n[f] = nf + g * g
             z[f] = zf + g - (np.sqrt(n[f]) - np.sqrt(nf)) / alpha * w
             squares += g * g
