@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators.joins import DEFAULT_PLAN, JoinPlan, join_dimension
 from cardsentry.operators.labels import is_fraud, is_legitimate, labelled
+from cardsentry.operators.leaks import cards_by_merchant, leak_suspicion
 from cardsentry.operators.ranking import running_totals
 from cardsentry.plans.importing import AS_OF, read_stored_rows, run_import
 from cardsentry.plans.training import load_models, trained_model_dir
@@ -27,6 +28,7 @@ from cardsentry.sources.versions import Versions
 from cardsentry.streaming import stages
 
 UNMATCHED_TABLE = "unmatched_report"
+EXPOSED_TABLE = "exposed_card"
 
 
 def counting_reports(reports: DataFrame) -> DataFrame:
@@ -67,23 +69,37 @@ def apply_reports(spark: SparkSession, versions: Versions, reports: DataFrame) -
     versions.switch_to(spark, new.root, "reports applied")
 
 
-def monthly_fraud(rows: DataFrame) -> DataFrame:
-    """Payments and fraud per month and category.
+def single_payments(rows: DataFrame) -> DataFrame:
+    """Each payment once, with a boolean ``fraud``.
 
     Rows that differ at most in ``distance``, ``age`` and label are one
-    payment, fraudulent if any of them is.  Categories are compared in lower
-    case without spaces around them.  Counting payments by month and category
-    comes second, so a month's rows are added up before they meet.
+    payment, fraudulent if any of them is.
     """
     payment = [c for c in ENRICHED_COLUMNS if c not in ("distance", "age", "is_fraud")]
-    payments = rows.groupBy(*payment).agg(F.max(F.col("is_fraud") == 1).alias("fraud"))
-    amount, fraud = F.coalesce("amt", F.lit(0.0)), F.coalesce("fraud", F.lit(False))
-    return payments.groupBy(F.date_format("trans_time", "yyyy-MM").alias("month"),
+    return rows.groupBy(*payment).agg(F.coalesce(F.max(F.col("is_fraud") == 1), F.lit(False)).alias("fraud"))
+
+
+def monthly_fraud(rows: DataFrame) -> DataFrame:
+    """Payments and fraud per month and category.
+
+    Categories are compared in lower case without spaces around them.
+    Counting payments by month and category comes second, so a month's rows
+    are added up before they meet.
+    """
+    amount, fraud = F.coalesce("amt", F.lit(0.0)), F.col("fraud")
+    return single_payments(rows).groupBy(F.date_format("trans_time", "yyyy-MM").alias("month"),
                             F.lower(F.trim("category")).alias("category")).agg(
         F.count("*").alias("n_payments"), F.count_if(fraud).alias("n_fraud"),
         F.sum(amount).alias("amt"), F.sum(F.when(fraud, amount).otherwise(0.0)).alias("fraud_amt"))
 
 
+def trace_leaks(rows: DataFrame, store: TableStore, days: int = 30) -> DataFrame:
+    """Suspicion of each merchant; cards to watch or replace go to a table of the store."""
+    cards = reliable_checkpoint(cards_by_merchant(single_payments(rows), days))
+    store.write(cards.where("open").select("merchant", "cc_num"), EXPOSED_TABLE)
+    return leak_suspicion(cards)
+
+
 def threshold_costs(scored: DataFrame) -> DataFrame:
     """For every score that occurs, what alerting from it on would have caught.
 
@@ -117,6 +133,12 @@ def fraud_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_fraud(job_apply_reports(spark, tables_dir))
 
 
+def job_trace_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants where card data was probably stolen, by the cards defrauded soon after paying there."""
+    store = reported_store(spark, tables_dir)
+    return trace_leaks(read_stored_rows(spark, store), store)
+
+
 def scored_messages(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
     """Live payments with the score of the saved models and their reported outcome (none: 0)."""
     model, forest = load_models(spark, model_dir)
