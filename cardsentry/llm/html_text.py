@@ -33,6 +33,9 @@ _MARKUP = re.compile(
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split())
+# Elements that may hold items of their own, and the tags before which an item without an end tag ends.
+_NESTING = frozenset("article aside body dl div main ol section table td ul".split())
+_OPEN_ENDED = {"li": ("li",), "dd": ("dt", "dd"), "dt": ("dt", "dd")}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements, and words of class, id or role, that mark what is not the page's own text.
@@ -44,6 +47,14 @@ _ASIDE_WORD = re.compile(
     r"""newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"""
     r"""(?![a-z]|-(?:open|closed|enabled|disabled)(?![a-z]))""", re.I)
 
+
+def _ends_before(skipped: str, tag: str, ends: bool, nested: int) -> bool:
+    """Whether a tag ends a skipped element that has no end tag; ``nested`` counts open elements inside it."""
+    if skipped == "p":
+        return tag not in _INLINE and tag not in _VOID and not (tag == "p" and ends)
+    return nested == 0 and skipped in _OPEN_ENDED and (tag in _NESTING if ends else tag in _OPEN_ENDED[skipped])
+
+
 # Asides that hold articles of their own: comments, and teasers of other pages.
 _OTHER_ARTICLES = re.compile(r"(?<![a-z])(?:comments?|disqus|related|repl(?:y|ies))(?![a-z])", re.I)
 
@@ -57,7 +68,7 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
     parts: list[str] = []
     linked = 0
     link = False
-    skipped, depth = "", 0
+    skipped, depth, nested = "", 0, 0
     article, seen, article_seen = 0, False, False
     wrapper = False
 
@@ -84,7 +95,10 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
         if skipped:
             if body and not ends and (not seen or wrapper and tag == "article" and not article_seen):
                 skipped, depth = "", 0  # an aside that was never closed, or no aside but what the article lies in
+            elif _ends_before(skipped, tag, ends, nested):
+                skipped, depth = "", 0
             else:
+                nested += (-1 if ends else 1) * (tag in _NESTING)
                 if tag == skipped:
                     depth += -1 if ends else 1
                     skipped = skipped if depth else ""
@@ -95,7 +109,7 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
         if not ends and aside and tag not in _VOID and tag not in ("html", "body"):
             close()
             lines.append(("", article > 0, False))
-            skipped, depth = tag, 1
+            skipped, depth, nested = tag, 1, 0
             wrapper = (tag not in _ASIDE or tag == "form") and not _OTHER_ARTICLES.search(attributes)
         elif tag == "a":
             link = not ends

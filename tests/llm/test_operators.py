@@ -233,6 +233,13 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("<p></p>") == ""
 
 
+def test_asides_without_end_tags_end_where_the_next_block_begins():
+    page = "<article><p>One<p class='notice'>Note <b>this</b><p>Two<ul><li>a<li class='advert'>Buy<ul><li>x</ul>now<li>b</ul><p>Three</article>"
+    assert html_text.main_text(page).split("\n\n") == ["One", "Two", "a", "b", "Three"]
+    last = "<article><ul><li>a<li class='advert'>Buy</ul><p>Two</article>"
+    assert html_text.main_text(last).split("\n\n") == ["a", "Two"]
+
+
 @pytest.mark.parametrize("page", [
     '<main><div class="row with-sidebar"><article>{}</article></div></main>',
     '<main><div class="row sidebar-right"><article>{}</article><div class="sidebar">Links</div></div></main>',
