@@ -67,34 +67,36 @@ def best_filling(gap: int, sizes: list[int], left: dict[int, int], nodes: int =
     counts.  Fillings with a larger last length dominate those with a smaller
     one, so only the largest that fits closes a filling.  A branch ends when
     its waste cannot beat the incumbent, even with all lengths left to it;
-    ``nodes`` bounds the search.
+    ``nodes`` bounds the search after the first filling, which is always
+    completed.  The open branches are kept in a list, because a filling of
+    short pieces has thousands of them.
     """
     total = list(accumulate(size * left[size] for size in sizes))
     best: list[int] = []
     waste = gap
     used: Counter[int] = Counter()
-
-    def search(room: int, top: int, chosen: list[int]) -> None:
-        nonlocal best, waste, nodes
-        at = bisect_right(sizes, min(room, top)) - 1
-        last = bisect_right(sizes, room - sizes[0]) - 1
-        while at >= 0 and room - total[at] < waste and waste and nodes > 0:
-            size = sizes[at]
+    chosen: list[int] = []
+    first = True
+    # Room left and the next length to try, one entry for each chosen length and one before them.
+    branches = [(gap, len(sizes) - 1)]
+    while branches:
+        room, at = branches.pop()
+        at = min(at, bisect_right(sizes, room) - 1)
+        while at >= 0 and used[sizes[at]] >= left[sizes[at]]:
             at -= 1
-            if used[size] >= left[size]:
-                continue
-            nodes -= 1
-            used[size] += 1
-            chosen.append(size)
-            if room - size < waste:
-                best, waste = chosen.copy(), room - size
-            if room - size >= sizes[0]:
-                search(room - size, size, chosen)
-            chosen.pop()
-            used[size] -= 1
-            at = min(at, last)
-
-    search(gap, gap, [])
+        if at < 0 or room - total[at] >= waste or not waste or (nodes <= 0 and not first):
+            first = False
+            if chosen:
+                used[chosen.pop()] -= 1
+            continue
+        size = sizes[at]
+        nodes -= 1
+        used[size] += 1
+        chosen.append(size)
+        if room - size < waste:
+            best, waste = chosen.copy(), room - size
+        branches.append((room, min(at - 1, bisect_right(sizes, room - sizes[0]) - 1)))
+        branches.append((room - size, at))
     return best
 
 

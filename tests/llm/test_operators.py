@@ -173,6 +173,12 @@ def test_best_filling_takes_no_steps_on_fillings_that_cannot_win(gap, left, fill
     assert packing.best_filling(gap, sorted(left), left) == filling
 
 
+def test_thousands_of_one_token_pieces_fill_whole_sequences():
+    plan = packing.plan_sequences({1: 5000, 700: 4}, 2048)
+    assert sum(times for times, _ in plan) == 4  # 7800 tokens
+    assert sum(times * filling.count(1) for times, filling in plan) == 5000
+
+
 def vectors(spark, n=300):
     values = np.random.default_rng(3).normal(size=(n, 8))
     values[1] = values[0]
