@@ -43,3 +43,18 @@ def test_correction_moves_a_row_between_tables(spark, scratch):
     assert rows == {"t1": 1.0, "t2": 0.0}
     assert read_stored_rows(spark, store).count() == 2
     assert [r.street for r in store.read(spark, CUSTOMER_TABLE).collect()] == ["s2"]
+
+
+def test_an_import_computes_its_rows_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    tx = _tx(spark, [("4001", f"t{i}", float(i % 2)) for i in range(10)]).mapInArrow(count, TRANSACTION_SCHEMA)
+    store = TableStore(f"{scratch}/once")
+    run_upsert_import(tx, _cards(spark, ["x"]), store)
+    assert read.value == 10
+    assert read_stored_rows(spark, store).count() == 10
