@@ -57,3 +57,11 @@ def test_dictionary_counts_every_training_row(spark):
     got = {r.value: r["count"] for r in fit_dictionary(df, ["x"]).collect()}
     assert got == {"a": 2, "b": 1}
     assert fit_dictionary(df, ["x"]).agg(F.max("index")).first()[0] == 1
+
+
+def test_vectors_do_not_describe_their_slots(spark):
+    rows = spark.range(50).select(F.col("id").cast("string").alias("x"), F.col("id").cast("double").alias("y"))
+    model = fit_feature_model(rows, categorical=["x"], numeric=["y"])
+    encoded = model.transform(rows)
+    assert encoded.schema["features"].metadata == {}
+    assert {(int(r.x), r.features[50], sum(r.features.toArray()[:50])) for r in encoded.collect()} == {(i, float(i), 1.0) for i in range(50)}
