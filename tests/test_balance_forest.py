@@ -1,10 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cardsentry.functions.vectors import sparse_vector
 from cardsentry.operators.balance import balanced_set, dense_array, kmeans_centres
 from cardsentry.operators.features import fit_feature_model
 from cardsentry.operators.forest import load_forest, save_forest, score, train_forest, tree_summary
+from cardsentry.operators.sparse_forest import best_splits
 
 
 def _encoded(spark, rows, categorical=("a", "b")):
@@ -150,3 +153,23 @@ def test_ids_have_no_gaps_for_many_centres(spark):
     n, low, high, ids, total = centres.selectExpr(
         "count(*)", "min(centre_id)", "max(centre_id)", "count(distinct centre_id)", "sum(n_rows)").first()
     assert (low, high, ids, total) == (0, n - 1, n, 45_000) and 15_000 < n <= 20_000
+
+
+def test_forest_fits_vectors_with_millions_of_slots(spark):
+    slots = 6_000_000
+    # Made-up rows: slot 7 tells the label, every row has a slot of its own besides.
+    own = (F.col("id") * 9973 + 100).cast("int")
+    rows = spark.range(600).select(
+        F.when(F.col("id") % 2 == 0, F.array(F.lit(7), own)).otherwise(F.array(own)).alias("i"), (F.col("id") % 2 == 0).cast("double").alias("label"))
+    balanced = rows.select(sparse_vector(slots, F.col("i"), F.transform("i", lambda _: F.lit(1.0))).alias("features"), "label")
+    forest = train_forest(balanced, numTrees=3, maxDepth=2)
+    assert [t.numFeatures for t in forest.trees] == [slots] * 3
+    assert score(forest, balanced).where("p_fraud between 0 and 1").count() == 600
+
+
+def test_best_splits_count_missing_numbers_as_zeros():
+    found = pa.table({"node": pa.array([0, 0, 0], pa.int32()), "feature": pa.array([2, 2, 5], pa.int32()),
+                      "value": [1.0, 0.5, -1.0], "none": [0.0, 1.0, 1.0], "some": [4.0, 0.0, 1.0]})
+    (best,) = best_splits(found, np.array([[6.0, 4.0]]), 10, 7000, 1, 0.0).to_pylist()
+    assert (best["feature"], best["threshold"], best["none"], best["some"]) == (2, 0.75, 6.0, 0.0)
+    assert best["gain"] == pytest.approx(0.48)
