@@ -65,6 +65,7 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 8, alpha:
     """
     size = 1 << HASH_BITS
     z, n = np.zeros(size), np.zeros(size)
+    labels = labels.astype(np.int64)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     both = 0 < labels.sum() < len(labels)
     intercept, squares = 0.0 if both else float(np.log(share / (1 - share))), 1.0
