@@ -173,3 +173,11 @@ def test_best_splits_count_missing_numbers_as_zeros():
     (best,) = best_splits(found, np.array([[6.0, 4.0]]), 10, 7000, 1, 0.0).to_pylist()
     assert (best["feature"], best["threshold"], best["none"], best["some"]) == (2, 0.75, 6.0, 0.0)
     assert best["gain"] == pytest.approx(0.48)
+
+
+def test_encoded_rows_carry_no_vectors_until_asked(spark):
+    df = spark.createDataFrame([("t1", "a1", "b1", 0.0), ("t2", "a2", "b1", 1.0)], "trans_num string, a string, b string, is_fraud double")
+    model = fit_feature_model(df, categorical=["a", "b"])
+    encoded = model.encode(df)
+    assert "positions" in encoded.columns and "features" not in encoded.columns
+    assert model.with_vectors(encoded).select("trans_num", "features").collect() == model.transform(df).select("trans_num", "features").collect()
