@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.functions.vectors import sparse_vector
-from cardsentry.operators.balance import balanced_set, dense_array, kmeans_centres
+from cardsentry.operators.balance import _in_shards, balanced_set, dense_array, kmeans_centres
 from cardsentry.operators.features import fit_feature_model
 from cardsentry.operators.forest import load_forest, save_forest, score, train_forest, tree_summary
 from cardsentry.operators.sparse_forest import best_splits
@@ -175,6 +175,16 @@ def test_best_splits_count_missing_numbers_as_zeros():
     assert best["gain"] == pytest.approx(0.48)
 
 
+def test_shards_hold_similar_points_and_no_more_than_asked(spark):
+    points = spark.range(4000).select(
+        F.array((F.col("id") % 8).cast("int"), (8 + F.col("id") / 8).cast("int")).alias("positions"),
+        F.array().cast("array<double>").alias("numbers"), F.lit(1.0).alias("weight"))
+    found = _in_shards(points, 4000, 500).groupBy("shard").agg(F.count("*"), F.countDistinct(F.col("positions")[0])).collect()
+    assert sorted(tuple(r) for r in found) == [(shard, 500, 1) for shard in range(8)]
+    far = points.withColumn("numbers", F.array((F.col("positions")[0] % 2 * 1000).cast("double"), F.rand(1)))
+    assert _in_shards(far, 4000, 2000).select("shard", F.col("numbers")[0]).distinct().count() == 2
+
+
 def test_encoded_rows_carry_no_vectors_until_asked(spark):
     df = spark.createDataFrame([("t1", "a1", "b1", 0.0), ("t2", "a2", "b1", 1.0)], "trans_num string, a string, b string, is_fraud double")
     model = fit_feature_model(df, categorical=["a", "b"])
