@@ -22,11 +22,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.arrays import chunks
-from cardsentry.llm.bpe import BLOCK_BYTES, assemble, encode_words, number_words
+from cardsentry.llm.bpe import assemble, encode_words, number_words
 from cardsentry.llm.ranking import number_in_groups
 from cardsentry.session import reliable_checkpoint
 
 END_OF_TEXT = 0
+# Text tokenised at once.  A worker needs some 40 times as much memory; larger
+# blocks only save words that repeat between them.
+BLOCK_BYTES = 1 << 20
+
+
+def cut_texts(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of ``cut_documents`` for batches of ``key`` and ``text``."""
+    # A worker may still hold what earlier work has freed.
+    pa.default_memory_pool().release_unused()
+    for rows, data, offsets in chunks(batches, "text", BLOCK_BYTES):
+        codes, words, _, firsts = number_words(data, offsets)
+        ids, ends = assemble(codes, firsts, *encode_words(words, ranks))
+        raw = memoryview(ids.astype("<u4").tobytes())
+        end_id = END_OF_TEXT.to_bytes(4, "little")
+        out: list[tuple[int, int, int, int, int]] = []
+        for row, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)):
+            total = b - a + 1
+            cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
+            for piece, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                crc = zlib.crc32(raw[4 * (a + start):4 * min(a + stop, b)])
+                out.append((row, piece, start, stop - start, zlib.crc32(end_id, crc) if stop == total else crc))
+        columns = list(zip(*out, strict=True))
+        yield pa.RecordBatch.from_arrays(
+            [rows.column(0).take(pa.array(columns[0])), pa.array(columns[1], pa.int32()),
+             *(pa.array(c, pa.int64()) for c in columns[2:])], ["key", "piece", "start", "length", "ids_crc32"])
 
 
 def cut_documents(docs: DataFrame, ranks: bytes, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -37,27 +62,9 @@ def cut_documents(docs: DataFrame, ranks: bytes, capacity: int, key: str = "doc_
     what does not fill a sequence.  A null or empty text is one end token.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in chunks(batches, "text", BLOCK_BYTES):
-            codes, words, _, firsts = number_words(data, offsets)
-            ids, ends = assemble(codes, firsts, *encode_words(words, ranks))
-            raw = memoryview(ids.astype("<u4").tobytes())
-            end_id = END_OF_TEXT.to_bytes(4, "little")
-            out: list[tuple[int, int, int, int, int]] = []
-            for row, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)):
-                total = b - a + 1
-                cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                for piece, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    crc = zlib.crc32(raw[4 * (a + start):4 * min(a + stop, b)])
-                    out.append((row, piece, start, stop - start, zlib.crc32(end_id, crc) if stop == total else crc))
-            columns = list(zip(*out, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(columns[0])), pa.array(columns[1], pa.int32()),
-                 *(pa.array(c, pa.int64()) for c in columns[2:])], ["key", "piece", "start", "length", "ids_crc32"])
-
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"key {kind}, piece int, start long, length long, ids_crc32 long")
+    return texts.mapInArrow(lambda batches: cut_texts(batches, ranks, capacity),
+                            f"key {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def best_filling(gap: int, sizes: list[int], left: dict[int, int], nodes: int = 2000) -> list[int]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -282,3 +283,17 @@ def test_empty_tables_give_empty_results(spark, ranks):
                    packing.pack_documents(none, ranks), sharding.shard_documents(none, 4),
                    toxicity.score_toxicity(none, toxicity.fit_ftrl([], np.zeros(0)))):
         assert result.count() == 0
+
+
+def test_cutting_long_batches_takes_little_memory(ranks):
+    # Made-up words, nearly all different.
+    draw = random.Random(3)
+    texts = [" ".join("".join(draw.choices("abcdefghij", k=7)) for _ in range(250)) for _ in range(4000)]
+    batch = pa.record_batch({"key": list(range(4000)), "text": texts})
+    tracemalloc.start()
+    try:
+        pieces = sum(map(len, packing.cut_texts(iter([batch]), ranks, 2048)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pieces >= 4000 and peak < 150e6, peak
