@@ -1,10 +1,17 @@
 """Costly columns are computed once, and only where something reads them."""
 
-
+from cardsentry.operators.features import fit_dictionary
 from cardsentry.plans import training
 
 from cardsentry.schemas import TRAINING_COLUMNS
 
 
+def test_plain_digits_are_written_for_distinct_numbers(spark):
+    rows = spark.createDataFrame([(1e7, "1.0E7"), (1e7, "x"), (2.5e-5, "x"), (-0.0, None), (0.0, "x")], "n double, s string")
+    found = fit_dictionary(rows, ["n", "s"])
+    assert sorted((r.column, r.value, r["count"], r["index"]) for r in found.collect()) == [
+        ("n", "-0.0", 1, 1), ("n", "0.0", 1, 2), ("n", "0.000025", 1, 3), ("n", "10000000.0", 2, 0), ("s", "1.0E7", 1, 1), ("s", "x", 3, 0)]
+
+
 def test_training_rows_hold_no_unused_columns(spark, small_dir):
     assert sorted(training._training(spark, small_dir).columns) == sorted(["trans_num", *TRAINING_COLUMNS])
