@@ -12,9 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.plans.importing import enriched_labelled_rows
 from cardsentry.plans.outcomes import job_apply_reports, with_outcomes
-from cardsentry.plans.training import load_models, message_rows, save_models, train, trained_model_dir
+from cardsentry.plans.training import load_models, message_rows, save_models, train, trained_model_dir, trained_row_count
 from cardsentry.schemas import TRAINING_COLUMNS
 from cardsentry.session import reliable_checkpoint, run_dir
 from cardsentry.sources.tables import read_table
@@ -68,7 +67,7 @@ def job_retrain(spark: SparkSession, tables_dir: str, test_from: dt.datetime = T
     split = F.unix_seconds("trans_time") < int(test_from.replace(tzinfo=dt.UTC).timestamp())
     rows = job_apply_reports(spark, tables_dir).select(*TRAINING_COLUMNS).unionByName(live.where(split).select(*TRAINING_COLUMNS))
     current, new, better = retrain(spark, models, rows, live.where(~split))
-    current["n_train"] = enriched_labelled_rows(spark, tables_dir).count()
+    current["n_train"] = trained_row_count(spark, tables_dir)
     columns = ["n_train", "n_test", "n_fraud", "n_alerts", "n_caught"]
     report = [(name, *[counts[c] for c in columns], in_use)
               for name, counts, in_use in (("current", current, not better), ("new", new, better))]
