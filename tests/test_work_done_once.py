@@ -1,9 +1,23 @@
 """Costly columns are computed once, and only where something reads them."""
 
+from pyspark.sql import functions as F
+
+from cardsentry.operators.alerts import to_alerts
 from cardsentry.operators.features import fit_dictionary
 from cardsentry.plans import training
+from cardsentry.schemas import ALERT_COLUMNS, TRAINING_COLUMNS
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
 
-from cardsentry.schemas import TRAINING_COLUMNS
+def test_alerts_are_scored_for_the_filter_only(spark):
+    rows = spark.range(4).select(*[F.lit(None).cast("string").alias(c) for c in ALERT_COLUMNS if c not in ("is_fraud", "merch_location")],
+                                 F.lit(1.5).alias("merch_lat"), F.lit(2.5).alias("merch_long"), F.sqrt("id").alias("prediction"))
+    alerts = to_alerts(rows)
+    assert _plan(alerts).count("SQRT(") == 1
+    assert [(r.is_fraud, r.merch_location.lat) for r in alerts.collect()] == [(1.0, 1.5)]
 
 
 def test_plain_digits_are_written_for_distinct_numbers(spark):
