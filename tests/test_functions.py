@@ -147,3 +147,18 @@ def test_bare_numbers_keep_their_text(spark):
         "1.50", 'a, 2.50 " 3', "-1e3", "12.30", "4005519200000004")
     assert (rows[1].m.trans_num, rows[1].m.merchant, rows[1].m.category) == ("0.10", None, "true")
     assert rows[2].m is None and rows[3].m is None
+
+
+def test_only_whole_json_objects_are_messages(spark):
+    # Made-up payloads for the test, most deliberately broken.
+    good = ['{"cc_num": "1"}', ' {"cc_num" : "1", "x": {"y": [true]}} ', '{"x": 5, "cc_num": "1"}']
+    bad = ['', 'null', '"a"', 'true', '""', '{}, {}', '{"cc_num": "1"} x', '{"cc_num": "1"}] x', '{"cc_num": "1"},',
+           "{'cc_num': '1'}", '{"cc_num": NaN}', '{"cc_num": "1", "x": tru}', '{"cc_num": "1"', '{"cc_num": "1"}, {}, {}', None]
+    rows = spark.createDataFrame([(p,) for p in [*good, *bad]], "text string").select(parse_message(F.col("text"), ["cc_num"]).alias("m")).collect()
+    assert [r.m and r.m.cc_num for r in rows] == ["1"] * len(good) + [None] * len(bad)
+    assert all(r.m is None for r in rows[len(good):])
+
+
+def test_only_fields_in_use_are_parsed(spark):
+    decoded = decode_messages(spark.createDataFrame([(0, 1, b'{"cc_num": "1"}')], "partition int, offset long, value binary"))
+    assert "first" not in decoded._jdf.queryExecution().optimizedPlan().toString()
