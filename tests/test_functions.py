@@ -162,3 +162,8 @@ def test_only_whole_json_objects_are_messages(spark):
 def test_only_fields_in_use_are_parsed(spark):
     decoded = decode_messages(spark.createDataFrame([(0, 1, b'{"cc_num": "1"}')], "partition int, offset long, value binary"))
     assert "first" not in decoded._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rare_exponents_do_not_lengthen_the_code_for_other_numbers(spark):
+    plan = spark.range(1).select(double_text(F.col("id") / 7).alias("t"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") <= plan.count("lambda") and [r.t for r in spark.range(1).select(double_text(F.lit(1e9)).alias("t")).collect()] == ["1000000000.0"]
