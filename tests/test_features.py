@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from cardsentry.functions.vectors import one_hot_vector, sparse_vector
 from cardsentry.operators.features import FeatureModel, fit_dictionary, fit_feature_model
 
 
@@ -65,3 +66,10 @@ def test_vectors_do_not_describe_their_slots(spark):
     encoded = model.transform(rows)
     assert encoded.schema["features"].metadata == {}
     assert {(int(r.x), r.features[50], sum(r.features.toArray()[:50])) for r in encoded.collect()} == {(i, float(i), 1.0) for i in range(50)}
+
+
+def test_one_hot_vectors_equal_those_of_entries(spark):
+    rows = spark.createDataFrame([([],), ([0],), ([1, 4, 19],)], "positions array<int>")
+    ones = F.transform("positions", lambda _: F.lit(1.0))
+    made = rows.select(one_hot_vector(20, F.col("positions")).alias("a"), sparse_vector(20, F.col("positions"), ones).alias("b")).collect()
+    assert all(row.a == row.b for row in made)
