job_trace_leaks: stored rows are turned into payments once

Symptom: job_trace_leaks grouped all stored rows into payments three times: for the payments without fraud, to count the cards that had a fraud, and again to join those cards.
Evidence: On 1.5 million payments it read 7,686,263 rows, shuffled 527 MB, used 695 CPU seconds a GB and 0.73 GB of disk.
Fix: A payment is fraudulent if any of its rows is, so each card's first fraud is now found in the rows labelled as fraud, without grouping the rest; only the payments without fraud still need all rows.
Effect: at 1 GB of input CPU 982 -> 842 s, shuffle 4.82 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 5.13 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 247 -> 247 MB; at 6 GB of input CPU 4274 -> 3759 s, shuffle 33.39 -> 15.16 GB, spill 0.00 -> 0.00 GB, read 44.46 -> 31.77 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1101 -> 821 s, shuffle 4.72 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 5.12 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 245 -> 245 MB.

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from cardsentry.operators.joins import DEFAULT_PLAN, JoinPlan, join_dimension
 
 
-def cards_by_merchant(payments: DataFrame, days: int = 30, plan: JoinPlan = DEFAULT_PLAN) -> DataFrame:
+def cards_by_merchant(payments: DataFrame, days: int = 30, plan: JoinPlan = DEFAULT_PLAN,
+                      frauds: DataFrame | None = None) -> DataFrame:
     """``merchant, cc_num, hit, open`` for every merchant and card that paid there without fraud.
 
     ``payments`` has ``cc_num``, ``merchant``, ``trans_time`` and a boolean
     ``fraud``.  A card was hit if its first fraud, at any merchant, came at
     most ``days`` days after a visit here; it is open if it has no fraud at
     all.  Visits without a time or merchant are left out.
+
+    ``frauds`` may give the rows of the fraudulent payments apart, repeats
+    allowed.  Otherwise they are picked from ``payments``, which is then
+    worked out again for them.
     """
-    frauds = payments.where("fraud and cc_num is not null").groupBy("cc_num").agg(
+    found = payments.where("fraud") if frauds is None else frauds
+    first_frauds = found.where("cc_num is not null").groupBy("cc_num").agg(
         F.min("trans_time").alias("first_fraud"), F.lit(True).alias("defrauded"))
     visits = payments.where("not fraud and trans_time is not null and merchant is not null").select("merchant", "cc_num", "trans_time")
     since = F.expr(f"first_fraud - make_dt_interval({int(days)})")
     hit = (F.col("trans_time") < F.col("first_fraud")) & (F.col("trans_time") >= since)
-    return join_dimension(visits, frauds, "cc_num", how="left", plan=plan).groupBy("merchant", "cc_num").agg(
+    return join_dimension(visits, first_frauds, "cc_num", how="left", plan=plan).groupBy("merchant", "cc_num").agg(
         F.coalesce(F.bool_or(hit), F.lit(False)).alias("hit"),
         (F.col("cc_num").isNotNull() & F.max("defrauded").isNull()).alias("open"))
 

@@ -94,8 +94,12 @@ def monthly_fraud(rows: DataFrame) -> DataFrame:
 
 
 def trace_leaks(rows: DataFrame, store: TableStore, days: int = 30) -> DataFrame:
-    """Suspicion of each merchant; cards to watch or replace go to a table of the store."""
-    cards = reliable_checkpoint(cards_by_merchant(single_payments(rows), days))
+    """Suspicion of each merchant; cards to watch or replace go to a table of the store.
+
+    A payment is fraudulent if any of its rows is, so a card's first fraud is
+    found in the few rows labelled as fraud, repeats or not.
+    """
+    cards = reliable_checkpoint(cards_by_merchant(single_payments(rows), days, frauds=rows.where(is_fraud())))
     store.write(cards.where("open").select("merchant", "cc_num"), EXPOSED_TABLE)
     return leak_suspicion(cards)
 

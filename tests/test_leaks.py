@@ -3,6 +3,8 @@
 import datetime as dt
 
 from cardsentry.operators.leaks import cards_by_merchant, leak_suspicion
+from cardsentry.plans import outcomes
+from cardsentry.sources.tables import TableStore
 
 SCHEMA = "cc_num string, merchant string, trans_time timestamp, fraud boolean"
 
@@ -29,3 +31,26 @@ def test_no_hit_or_no_payment(spark):
     one = spark.createDataFrame([("a", "cafe", day(0), False)], SCHEMA)
     assert [tuple(r) for r in leak_suspicion(cards_by_merchant(one)).collect()] == [("cafe", 1, 0, 1, None)]
     assert leak_suspicion(cards_by_merchant(one.limit(0))).count() == 0
+
+
+def test_stored_rows_become_payments_once(spark, scratch, monkeypatch):
+    rows = [
+        ("a", "1", day(0), "cafe", 0.0), ("a", "1", day(0), "cafe", 0.0), ("a", "2", day(3), "shop", 1.0), ("a", "2", day(3), "shop", 1.0),
+        ("b", "3", day(1), "cafe", 0.0), ("b", "4", day(2), "cafe", 0.0), ("b", "4", day(2), "cafe", 1.0),  # labelled both ways: a fraud
+        ("c", "5", day(1), "cafe", 0.0), ("c", "6", None, "shop", 1.0), ("d", "7", day(1), "cafe", 0.0), ("d", "8", day(1), None, 0.0),
+        (None, "9", day(1), "cafe", 1.0), (None, "10", day(1), "kiosk", 0.0), ("e", "11", day(2), "cafe", None),
+    ]
+    stored = spark.createDataFrame(rows, "cc_num string, trans_num string, trans_time timestamp, merchant string, is_fraud double").selectExpr(
+        "*", "'travel' as category", "1.5 as amt", "0.0 as merch_lat", "0.0 as merch_long", "2.0 as distance", "40 as age")
+    plans, keep = [], outcomes.reliable_checkpoint
+
+    def keeping(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(outcomes, "reliable_checkpoint", keeping)
+    store = TableStore(f"{scratch}/leaks")
+    found = {r.merchant: tuple(r)[1:4] for r in outcomes.trace_leaks(stored, store).collect()}
+    assert found == {"cafe": (5, 2, 2), "kiosk": (0, 0, 0)}
+    assert sorted(map(tuple, store.read(spark, outcomes.EXPOSED_TABLE).collect())) == [("cafe", "d"), ("cafe", "e")]
+    assert sum("Aggregate [" in line and "trans_num" in line for line in plans[0].splitlines()) == 1
