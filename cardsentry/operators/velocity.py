card_velocity: payments are dealt out less often

Symptom: card_velocity shuffled over eight times the size of its input and read the history twice.
Evidence: On 1.5 million payments it wrote 636 MB and read 680 MB of shuffle data, read 3,016,500 rows and used 624 CPU seconds a GB. Repeated payments were removed twice, each payment became three changes to its card's total, and the totals of earlier days were summed and joined on their own.
Fix: Payments are made distinct once for both uses. A payment makes two changes, and a day starts from the day before within the same window, so the separate totals and their join are gone. The results of the window are never broadcast, as they grow with the payments.
Effect: at 1 GB of input CPU 1170 -> 602 s, shuffle 6.74 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.39 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 4730 -> 2313 s, shuffle 40.69 -> 24.18 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 2.34 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 1 GB of input CPU 1063 -> 579 s, shuffle 6.30 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.39 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -1,12 +1,11 @@
 """How often and how much each card paid shortly before a payment.
 
 A window over all payments of a card would sort a busy card in one task and
-sum up every payment's past anew.  Instead each payment adds to its card's
-total one second later and takes the same amount away when it has grown too
-old, so a running total gives the answer.  Payments of one second are added up
-first, and each day is summed by itself, starting from the total of the days
-before: however busy a card is, no task gets more than three rows for each
-second of a day.
+sum up every payment's past anew.  Instead a card's payments of one second are
+added up first, and each day is summed by itself.  A day starts with the total
+of the day before.  A payment adds to the running total after its second, and
+is taken away on the next day when it has grown too old.  However busy a card
+is, no task gets more than two rows for each second of a day.
 """
 
 from __future__ import annotations
@@ -32,24 +31,25 @@ def add_velocity(payments: DataFrame, seconds: int = DAY) -> DataFrame:
     """
     paid = payments.select(*_PAYMENT).distinct().withColumn("at", F.unix_seconds("trans_time"))
     amount = F.coalesce(F.expr(f"try_cast(amt as {_AMOUNT})"), F.lit(0))
-    by_second = (paid.where("cc_num is not null and at is not null").groupBy("cc_num", "at")
-                 .agg(F.count("*").alias("n"), F.sum(amount).cast(_EXACT).alias("total")))
-
-    def change(later: int, sign: int, asked: bool):
-        return F.struct((F.col("at") + later).alias("at"), (F.col("n") * sign).alias("n"),
-                        (F.col("total") * sign).cast(_EXACT).alias("total"), F.lit(asked).alias("asked"))
-
-    changes = by_second.select("cc_num", F.inline(F.array(
-        change(0, 0, True), change(1, 1, False), change(seconds + 1, -1, False))))
-    changes = changes.withColumn("day", F.floor(F.col("at") / DAY))
-
-    days = changes.groupBy("cc_num", "day").agg(F.sum("n").alias("n"), F.sum("total").cast(_EXACT).alias("total"))
-    earlier = Window.partitionBy("cc_num").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    start = days.select("cc_num", "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_until") for c in ("n", "total")])
-
-    so_far = Window.partitionBy("cc_num", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    within = changes.select("cc_num", "day", "at", "asked", *[F.sum(c).over(so_far).alias(c) for c in ("n", "total")])
-    before = within.where("asked").join(start, ["cc_num", "day"]).select(
-        "cc_num", "at", (F.col("n") + F.col("n_until")).alias("n_before"),
-        (F.col("total") + F.col("total_until")).cast("double").alias("amt_before"))
-    return paid.join(before, ["cc_num", "at"], "left").select(*_PAYMENT, "n_before", "amt_before")
+    by_second = paid.groupBy("cc_num", "at").agg(F.count("*").alias("n"), F.sum(amount).cast(_EXACT).alias("total"))
+
+    def change(later: int, sign: int):
+        return F.struct("cc_num", (F.col("at") + later).alias("at"), (F.col("n") * sign).alias("n"),
+                        (F.col("total") * sign).cast(_EXACT).alias("total"))
+
+    # Rows without a card or time are left out only here, so that payments are made distinct once for both uses.
+    changes = by_second.select(F.inline(F.array(change(0, 1), change(seconds, -1)))).where("cc_num is not null and at is not null")
+    # A day here lasts ``seconds``, so that a day's payments all grow too old during the next one.
+    day = Window.partitionBy("cc_num", "day").orderBy("at")
+    whole = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = day.rangeBetween(Window.unboundedPreceding, -1)
+
+    def before(column: str):
+        day_before = F.sum(F.when(F.col("n") < 0, -F.col(column))).over(whole)
+        return F.coalesce(day_before, F.lit(0)) + F.coalesce(F.sum(column).over(so_far), F.lit(0))
+
+    results = changes.withColumn("day", F.floor(F.col("at") / seconds)).select(
+        "cc_num", "at", "n", before("n").alias("n_before"), before("total").cast("double").alias("amt_before"))
+    # There are nearly as many results as payments: too many to send to every task.
+    results = results.where("n > 0").drop("n").hint("merge")
+    return paid.join(results, ["cc_num", "at"], "left").select(*_PAYMENT, "n_before", "amt_before")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardsentry.operators.drift import column_drift
 from cardsentry.operators.ranking import running_totals
 from cardsentry.operators.velocity import add_velocity
-from cardsentry.plans import detection, importing, outcomes
+from cardsentry.plans import detection, importing, monitoring, outcomes
 from cardsentry.schemas import FRAUD_TABLE, NON_FRAUD_TABLE
 from cardsentry.sources.tables import TableStore, read_table
 from cardsentry.sources.versions import Versions
@@ -88,6 +88,23 @@ def test_busy_card_is_spread_over_days(spark):
     assert result.where("n_before <> least(cast(trans_num as int), 1440) or amt_before <> n_before").count() == 0
 
 
+def test_velocity_over_other_spans(spark):
+    rows = [("c", str(at), dt.datetime(1970, 1, 1) + dt.timedelta(seconds=at), 0.1) for at in (-9, -3, -1, 0, 4, 6, 7, 14, 99)]
+    payments = spark.createDataFrame(rows, "cc_num string, trans_num string, trans_time timestamp, amt double")
+    for seconds in (1, 7, 10):
+        found = {int(r.trans_num): (r.n_before, r.amt_before) for r in add_velocity(payments, seconds).collect()}
+        near = {at: sum(1 <= at - other <= seconds for other in found) for at in found}
+        assert found == {at: (n, pytest.approx(n * 0.1)) for at, n in near.items()}
+
+
+def test_velocity_reads_the_history_once(spark, small_dir):
+    query = monitoring.card_velocity(spark, small_dir)._jdf.queryExecution()
+    query.toRdd().count()
+    final = query.executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "Broadcast" not in final
+    assert len(re.findall(r"(?<!, )Exchange hashpartitioning", final)) == 5
+
+
 def test_drift_of_text_and_numbers(spark):
     nan = math.nan
     trained = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", nan), (None, None)], "name string, value double")
